@@ -9,7 +9,7 @@ from parcelkit.functions import parsing as p
 from parcelkit.operators import current
 from parcelkit.operators import history as ops
 from parcelkit.operators.maptable import latest_year_value
-from parcelkit.plans import inputs
+from parcelkit.plans import inputs, sqltext
 
 # Address text the history widget searches for when none is given.
 DEFAULT_SEARCH = "2000 n orchard"
@@ -67,3 +67,60 @@ def property_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = DEF
 
 def property_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.change_log(inputs.records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TAX_YEAR_ASSESSMENTS_SQL = f"""
+WITH h AS ({sqltext.TYPED_HISTORY})
+SELECT year AS tax_year, property_id, market_value AS assessed_value FROM h"""
+
+YEARLY_VALUES = f"""
+SELECT parcel_number, year, market_value AS value FROM (
+  SELECT parcel_number, year, market_value,
+         row_number() OVER (PARTITION BY parcel_number, year
+                            ORDER BY extracted_at DESC NULLS LAST, market_value DESC NULLS LAST) AS rn
+  FROM ({sqltext.TYPED_HISTORY}) WHERE year IS NOT NULL) WHERE rn = 1"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH y AS ({YEARLY_VALUES}),
+l AS (SELECT parcel_number, year, value,
+             lag(year) OVER (PARTITION BY parcel_number ORDER BY year) AS prev_year,
+             lag(value) OVER (PARTITION BY parcel_number ORDER BY year) AS prev_value FROM y)
+SELECT parcel_number, year, prev_year, value, CAST(value - prev_value AS DECIMAL(18,2)) AS change,
+       CASE WHEN prev_value <> 0 THEN CAST(value - prev_value AS DOUBLE) / CAST(prev_value AS DOUBLE) END AS pct_change
+FROM l WHERE prev_year IS NOT NULL"""
+
+TOP_VALUE_INCREASES_SQL = f"""
+WITH c AS ({YEAR_OVER_YEAR_CHANGE_SQL}),
+latest AS (SELECT max(year) AS y FROM ({sqltext.TYPED_HISTORY}))
+SELECT CAST(row_number() OVER (ORDER BY pct_change DESC, parcel_number) AS INTEGER) AS rank,
+       parcel_number, prev_year, value, pct_change
+FROM c, latest WHERE c.year = latest.y AND pct_change IS NOT NULL
+ORDER BY pct_change DESC, parcel_number LIMIT 100"""
+
+UPSERT_ASSESSMENT_HISTORY_SQL = f"""
+SELECT parcel_number, year, market_value, taxable_land, taxable_building, exempt_land, exempt_building, extracted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY parcel_number, year
+                                   ORDER BY extracted_at DESC NULLS LAST, market_value DESC NULLS LAST,
+                                            taxable_building DESC NULLS LAST) AS rn
+      FROM ({sqltext.TYPED_HISTORY}) WHERE year IS NOT NULL) WHERE rn = 1"""
+
+
+def current_properties_sql(where: str = "TRUE") -> str:
+    return f"""
+SELECT parcel_number AS property_id, parcel_number, market_value, sale_price, owner_1, location, extracted_at
+FROM (SELECT parcel_number, {sqltext.money('market_value')} AS market_value, {sqltext.money('sale_price')} AS sale_price,
+             owner_1, location, extracted_at,
+             row_number() OVER (PARTITION BY parcel_number
+                                ORDER BY extracted_at DESC NULLS LAST, {sqltext.money('market_value')} DESC NULLS LAST,
+                                         objectid DESC NULLS LAST, {sqltext.money('sale_price')} DESC NULLS LAST,
+                                         owner_1 DESC NULLS LAST, location DESC NULLS LAST) AS rn
+      FROM property_records WHERE {where}) WHERE rn = 1"""
+
+
+UPSERT_CURRENT_PROPERTIES_SQL = current_properties_sql()
+
+PROPERTY_SNAPSHOT_AS_OF_SQL = f"""
+SELECT property_id, market_value, owner_1, extracted_at
+FROM ({current_properties_sql(f"extracted_at <= TIMESTAMP '{DEFAULT_AS_OF}'")})"""
