@@ -106,10 +106,19 @@ def approx_value_quantiles_by_year(history_typed: DataFrame, accuracy: int = SKE
     )
 
 
-def approx_distinct_parcels_by_year(history_typed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct parcel numbers per year from HyperLogLog++ sketches (relative sd ``rsd``)."""
+# log2 of the HLL sketch's register count: 2^16 registers give about 0.4% relative error.
+HLL_LG_CONFIG_K = 16
+
+
+def approx_distinct_parcels_by_year(history_typed: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Distinct parcel numbers per year from mergeable HLL sketches.
+
+    Each partition builds one compact sketch per year; only sketches cross the
+    shuffle, so the cost does not grow with repeated parcels. Small
+    cardinalities are counted exactly by the sketch.
+    """
     return history_typed.where(F.col("year").isNotNull()).groupBy("year").agg(
-        F.approx_count_distinct("parcel_number", rsd).cast("bigint").alias("parcels")
+        F.hll_sketch_estimate(F.hll_sketch_agg("parcel_number", lg_config_k)).cast("bigint").alias("parcels")
     )
 
 

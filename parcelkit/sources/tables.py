@@ -80,9 +80,24 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, so
+    all row-level work before the first shuffle would run on one core. Such an
+    input is dealt round-robin over the default parallelism; a large input
+    (more splits than cores) is left exactly as the scan produces it. Columns
+    are still pruned at the scan, so only the columns used are moved.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def property_records(spark: SparkSession, data_dir: str) -> DataFrame:
