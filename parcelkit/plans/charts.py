@@ -54,11 +54,11 @@ def sale_price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_bins_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histograms.value_bins_by_zip(inputs.current_with(spark, data_dir, zip_code="zip_code"))
+    return histograms.value_bins_by_zip(inputs.current_with(spark, data_dir))
 
 
 def tract_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.tract_value_summary(inputs.current_with(spark, data_dir, census_tract="census_tract"))
+    return stats.tract_value_summary(inputs.current_with(spark, data_dir))
 
 
 def equal_count_value_bins(spark: SparkSession, data_dir: str) -> DataFrame:

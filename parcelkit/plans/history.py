@@ -103,7 +103,8 @@ UPSERT_ASSESSMENT_HISTORY_SQL = f"""
 SELECT parcel_number, year, market_value, taxable_land, taxable_building, exempt_land, exempt_building, extracted_at
 FROM (SELECT *, row_number() OVER (PARTITION BY parcel_number, year
                                    ORDER BY extracted_at DESC NULLS LAST, market_value DESC NULLS LAST,
-                                            taxable_building DESC NULLS LAST) AS rn
+                                            taxable_building DESC NULLS LAST, taxable_land DESC NULLS LAST,
+                                            exempt_land DESC NULLS LAST, exempt_building DESC NULLS LAST) AS rn
       FROM ({sqltext.TYPED_HISTORY}) WHERE year IS NOT NULL) WHERE rn = 1"""
 
 

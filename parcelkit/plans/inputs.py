@@ -51,7 +51,11 @@ def current_from_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.select("property_id", F.col("current_value").alias("assessed_value"))
 
 
-def current_with(spark: SparkSession, data_dir: str, **extra_text_columns: str) -> DataFrame:
-    """Current values with extra columns of the same record, trimmed (e.g. zip_code)."""
-    extra = {name: p.trimmed(col) for name, col in extra_text_columns.items()}
+def current_with(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current values with the same record's ZIP code and census tract, trimmed.
+
+    Records tied on load time and value are settled by the greater ZIP code,
+    then census tract, so every summary by area sees the same record.
+    """
+    extra = {"zip_code": p.trimmed("zip_code"), "census_tract": p.trimmed("census_tract")}
     return current.current_values(records(spark, data_dir), extra)

@@ -49,7 +49,8 @@ SELECT property_id, assessed_value, zip_code, census_tract FROM (
   SELECT parcel_number AS property_id, {money('market_value')} AS assessed_value,
          {trimmed('zip_code')} AS zip_code, {trimmed('census_tract')} AS census_tract,
          row_number() OVER (PARTITION BY parcel_number
-                            ORDER BY extracted_at DESC NULLS LAST, {money('market_value')} DESC NULLS LAST) AS rn
+                            ORDER BY extracted_at DESC NULLS LAST, {money('market_value')} DESC NULLS LAST,
+                                     {trimmed('zip_code')} DESC NULLS LAST, {trimmed('census_tract')} DESC NULLS LAST) AS rn
   FROM property_records) WHERE rn = 1"""
 
 
