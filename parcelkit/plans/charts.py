@@ -146,3 +146,15 @@ a AS (SELECT census_tract, count(*) AS properties, count(assessed_value) AS valu
              CAST(sum(assessed_value) AS DECIMAL(28,2)) AS total FROM c GROUP BY census_tract)
 SELECT a.census_tract, properties, valued, total, median_value
 FROM a LEFT JOIN m ON a.census_tract IS NOT DISTINCT FROM m.census_tract"""
+
+CHART_CONFIGS_EXPORT_SQL = f"""
+WITH y AS ({TAX_YEAR_ASSESSMENT_BINS_SQL}), c AS ({CURRENT_ASSESSMENT_BINS_SQL})
+SELECT 'tax_year_assessment_bins.json' AS file_name,
+       CAST(coalesce((SELECT to_json(list({{'tax_year': tax_year, 'lower_bound': lower_bound,
+                                           'upper_bound': upper_bound, 'property_count': number_properties}}
+                                          ORDER BY tax_year NULLS FIRST, lower_bound NULLS FIRST)) FROM y), '[]') AS VARCHAR) AS content
+UNION ALL
+SELECT 'current_assessment_bins.json',
+       CAST(coalesce((SELECT to_json(list({{'lower_bound': lower_bound, 'upper_bound': upper_bound,
+                                           'property_count': number_properties}}
+                                          ORDER BY lower_bound NULLS FIRST)) FROM c), '[]') AS VARCHAR)"""

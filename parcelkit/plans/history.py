@@ -125,3 +125,18 @@ UPSERT_CURRENT_PROPERTIES_SQL = current_properties_sql()
 PROPERTY_SNAPSHOT_AS_OF_SQL = f"""
 SELECT property_id, market_value, owner_1, extracted_at
 FROM ({current_properties_sql(f"extracted_at <= TIMESTAMP '{DEFAULT_AS_OF}'")})"""
+
+ASSESSMENT_HISTORY_SERIES_SQL = f"""
+WITH t AS ({TAX_YEAR_ASSESSMENTS_SQL})
+SELECT property_id,
+       list({{'tax_year': tax_year, 'assessed_value': assessed_value}}
+            ORDER BY tax_year ASC NULLS FIRST, assessed_value ASC NULLS FIRST) AS history
+FROM t GROUP BY property_id"""
+
+PROPERTY_HISTORY_SEARCH_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT parcel_number AS property_id, location FROM property_records
+  WHERE contains({sqltext.trimmed("regexp_replace(upper(location), '\\s+', ' ', 'g')")}, '{" ".join(DEFAULT_SEARCH.upper().split())}')),
+s AS ({ASSESSMENT_HISTORY_SERIES_SQL})
+SELECT m.property_id, m.location, coalesce(s.history, []) AS history
+FROM m LEFT JOIN s ON m.property_id = s.property_id"""

@@ -11,7 +11,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelkit.plans import inputs
+from parcelkit.plans import charts, inputs
+from parcelkit.plans import history as history_plans
 from parcelkit.session import checkpoint_dir, join_path
 from parcelkit.sources.tables import table_path
 from parcelkit.streaming import jobs, versioned
@@ -45,3 +46,10 @@ def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = table + "-quarantine"
     jobs.page_ingest_stream(spark, _files(data_dir, "roll_pages"), table, quarantine, ckpt).awaitTermination()
     return versioned.read_latest(spark, table).select(*jobs.INGEST_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# A stream's final table equals its batch job's result over the same files.
+
+STREAMING_PROPERTY_UPSERT_SQL = history_plans.UPSERT_CURRENT_PROPERTIES_SQL
+STREAMING_TAX_YEAR_BINS_SQL = charts.TAX_YEAR_ASSESSMENT_BINS_SQL
