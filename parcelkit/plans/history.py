@@ -140,3 +140,19 @@ WITH m AS (
 s AS ({ASSESSMENT_HISTORY_SERIES_SQL})
 SELECT m.property_id, m.location, coalesce(s.history, []) AS history
 FROM m LEFT JOIN s ON m.property_id = s.property_id"""
+
+PROPERTY_CHANGE_LOG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM property_records),
+o AS (SELECT parcel_number, extracted_at, market_value, owner_1, sale_date, sale_price,
+             lag(market_value) OVER w AS p_mv, lag(owner_1) OVER w AS p_owner,
+             lag(sale_date) OVER w AS p_sd, lag(sale_price) OVER w AS p_sp,
+             row_number() OVER w AS pos
+      FROM d
+      WINDOW w AS (PARTITION BY parcel_number
+                   ORDER BY extracted_at ASC NULLS FIRST, {sqltext.money('market_value')} ASC NULLS FIRST,
+                            objectid ASC NULLS FIRST))
+SELECT parcel_number, extracted_at,
+       market_value IS DISTINCT FROM p_mv AS value_changed,
+       owner_1 IS DISTINCT FROM p_owner AS owner_changed,
+       (sale_date IS DISTINCT FROM p_sd) OR (sale_price IS DISTINCT FROM p_sp) AS sale_changed
+FROM o WHERE pos > 1"""

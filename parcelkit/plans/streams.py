@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelkit.plans import charts, inputs
 from parcelkit.plans import history as history_plans
+from parcelkit.plans import pages as page_plans
 from parcelkit.session import checkpoint_dir, join_path
 from parcelkit.sources.tables import table_path
 from parcelkit.streaming import jobs, versioned
@@ -53,3 +54,11 @@ def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAMING_PROPERTY_UPSERT_SQL = history_plans.UPSERT_CURRENT_PROPERTIES_SQL
 STREAMING_TAX_YEAR_BINS_SQL = charts.TAX_YEAR_ASSESSMENT_BINS_SQL
+
+STREAMING_PAGE_INGEST_SQL = f"""
+SELECT 'properties' AS source, page_id, feature_index, parcel_number AS parcel_key, geog
+FROM ({page_plans.PREPARE_PROPERTY_FEATURES_SQL})
+UNION ALL
+SELECT 'assessments', page_id, feature_index, parcel_number, NULL FROM ({page_plans.PREPARE_ASSESSMENT_FEATURES_SQL})
+UNION ALL
+SELECT 'parcels', page_id, feature_index, brt_id, geog FROM ({page_plans.PREPARE_PARCEL_FEATURES_SQL})"""
