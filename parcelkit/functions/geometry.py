@@ -8,7 +8,7 @@ Text is parsed once with ``try_parse_json`` (a VARIANT) and read with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTS_TYPE = "array<array<array<array<double>>>>"
@@ -115,7 +115,11 @@ def parts_to_geojson(geom_type: Column | str, parts: Column | str) -> Column:
 
 def bounding_box(parts: Column | str) -> Column:
     """struct(min_lon, min_lat, max_lon, max_lat) over all vertices of all rings."""
-    vertices = F.flatten(F.flatten(_col(parts)))
+    return bounding_box_of_vertices(F.flatten(F.flatten(_col(parts))))
+
+
+def bounding_box_of_vertices(vertices: Column) -> Column:
+    """struct(min_lon, min_lat, max_lon, max_lat) of an array of [lon, lat] vertices."""
     lons = F.transform(vertices, lambda p: p[0])
     lats = F.transform(vertices, lambda p: p[1])
     return F.struct(
@@ -124,3 +128,37 @@ def bounding_box(parts: Column | str) -> Column:
         F.array_max(lons).alias("max_lon"),
         F.array_max(lats).alias("max_lat"),
     )
+
+
+def with_polygon(df: DataFrame, text: str, parts_out: str = "parts", type_out: str | None = None,
+                 problem_out: str | None = None) -> DataFrame:
+    """Add typed polygon parts (and optionally the type and the problem) parsed from ``text``.
+
+    The text is parsed once per row into a VARIANT in its own projection, and
+    each derived value is computed from that column; Spark does not merge
+    projections that would repeat such an expensive expression, so a large
+    outline is parsed once however many values are read from it.
+    """
+    staged = df.withColumn("_gv", F.try_parse_json(F.col(text)))
+    staged = staged.withColumn("_gt", F.try_variant_get("_gv", "$.type", "string")).withColumn(
+        "_gc",
+        F.when(F.col("_gt") == "Polygon", F.array(F.try_variant_get("_gv", "$.coordinates", RING_LIST_TYPE)))
+        .when(F.col("_gt") == "MultiPolygon", F.try_variant_get("_gv", "$.coordinates", PARTS_TYPE)),
+    )
+    staged = staged.withColumn("_gvs", F.flatten(F.flatten("_gc")))
+    usable = (
+        F.col("_gc").isNotNull() & (F.size("_gc") > 0) & (F.size("_gvs") > 0) & _positions_ok(F.col("_gvs"))
+    )
+    staged = staged.withColumn("_gok", usable)
+    out = staged.withColumn(parts_out, F.when(F.col("_gok"), F.col("_gc")))
+    if type_out:
+        out = out.withColumn(type_out, F.when(F.col("_gok"), F.col("_gt")))
+    if problem_out:
+        missing = F.col(text).isNull() | (F.col("_gv").isNotNull() & F.is_variant_null("_gv"))
+        out = out.withColumn(
+            problem_out,
+            F.when(missing, F.lit("missing"))
+            .when(F.col("_gv").isNull(), F.lit("unparsable"))
+            .when(~F.col("_gok"), F.lit("wrong type")),
+        )
+    return out.drop("_gv", "_gt", "_gc", "_gvs", "_gok")

@@ -76,16 +76,16 @@ def typed_parcels(shapes: DataFrame) -> DataFrame:
     ``geom_type`` and ``parts`` are NULL when the outline is missing, unparsable
     or not polygonal; ``geom_problem`` says which, so loads can count them.
     """
-    parts = geo.polygon_parts("geog")
-    return shapes.select(
+    parsed = geo.with_polygon(shapes, "geog", "parts", type_out="geom_type", problem_out="geom_problem")
+    return parsed.select(
         "parcel_id",
         F.col("brt_id").alias("property_id"),
         "address",
         p.measure("gross_area").alias("gross_area"),
         "num_accounts",
-        F.when(parts.isNotNull(), geo.geojson_type("geog")).alias("geom_type"),
-        parts.alias("parts"),
-        geo.geometry_problem("geog", geo.POLYGON_TYPES).alias("geom_problem"),
+        "geom_type",
+        "parts",
+        "geom_problem",
     )
 
 
