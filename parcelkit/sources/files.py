@@ -44,6 +44,12 @@ def write_small_file(spark: SparkSession, path: str, content: str) -> None:
         out.close()
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a completed Spark write (its _SUCCESS marker)."""
+    fs, target, jvm = _hadoop_fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")))
+
+
 def write_sharded_documents(lines: DataFrame, path: str) -> None:
     """Write (shard, pos, line) rows as one text file per shard, lines in ``pos`` order."""
     (
