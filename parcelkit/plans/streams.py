@@ -8,6 +8,7 @@ files already processed are not counted again.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,28 @@ from parcelkit.plans import charts, inputs
 from parcelkit.plans import history as history_plans
 from parcelkit.plans import pages as page_plans
 from parcelkit.session import checkpoint_dir, join_path
+from parcelkit.sources import files
 from parcelkit.sources.tables import table_path
 from parcelkit.streaming import jobs, versioned
 
 
 def _locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    table = inputs.output_path(spark, "streams", name)
-    digest = hashlib.sha1(f"{data_dir}|{table}".encode()).hexdigest()[:16]
-    return join_path(table, digest), join_path(checkpoint_dir(spark), "parcelkit-streams", name, digest)
+    """(sink table, checkpoint) of a stream over ``data_dir``.
+
+    The sink records which checkpoint generation feeds it. A sink with no
+    complete version starts a new generation, so a checkpoint left behind by a
+    removed sink is never resumed into an empty table; a sink with versions
+    resumes its own checkpoint.
+    """
+    table_root = inputs.output_path(spark, "streams", name)
+    digest = hashlib.sha1(f"{data_dir}|{table_root}".encode()).hexdigest()[:16]
+    table = join_path(table_root, digest)
+    marker = join_path(table, "_generation")
+    generation = files.read_small_file(spark, marker)
+    if generation is None or versioned.latest_version(spark, table) is None:
+        generation = uuid.uuid4().hex
+        files.write_small_file(spark, marker, generation)
+    return table, join_path(checkpoint_dir(spark), "parcelkit-streams", name, digest, generation.strip())
 
 
 def _files(data_dir: str, name: str) -> str:

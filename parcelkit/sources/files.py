@@ -44,6 +44,24 @@ def write_small_file(spark: SparkSession, path: str, content: str) -> None:
         out.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it does not exist."""
+    fs, target, jvm = _hadoop_fs(spark, path)
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (its _SUCCESS marker)."""
     fs, target, jvm = _hadoop_fs(spark, path)
