@@ -83,21 +83,14 @@ def snapshot_as_of(records: DataFrame, as_of: str) -> DataFrame:
 def change_log(records: DataFrame) -> DataFrame:
     """What changed between consecutive distinct records of each parcel.
 
-    One shuffle: rows are partitioned by parcel and sorted by the record order
-    with all columns as final tie-breakers, so exact repeats sit next to each
-    other and are dropped by comparing each row with its predecessor.
+    Exact repeats are folded first by ``dropDuplicates`` (an aggregate that
+    combines on every partition before the shuffle), so however often a record
+    repeats, the per-parcel window only orders that parcel's distinct loads.
     """
-    all_cols = [c for c in records.columns]
-    full = F.struct(*[F.col(c) for c in all_cols])
-    order = [F.col("extracted_at"), p.money("market_value"), F.col("objectid")]
+    distinct = records.dropDuplicates()
     w = Window.partitionBy("parcel_number").orderBy(
-        *[c.asc_nulls_first() for c in order], *[F.col(c).asc_nulls_first() for c in all_cols]
-    )
-    distinct = (
-        records.withColumn("_row", full)
-        .withColumn("_prev_row", F.lag("_row").over(w))
-        .where(F.col("_prev_row").isNull() | ~F.col("_row").eqNullSafe(F.col("_prev_row")))
-        .drop("_row", "_prev_row")
+        F.col("extracted_at").asc_nulls_first(), p.money("market_value").asc_nulls_first(),
+        F.col("objectid").asc_nulls_first(),
     )
 
     def prev(c: str) -> Column:
@@ -109,9 +102,8 @@ def change_log(records: DataFrame) -> DataFrame:
     return distinct.select(
         "parcel_number",
         "extracted_at",
-        prev("extracted_at").alias("_prev_at"),
         changed("market_value").alias("value_changed"),
         changed("owner_1").alias("owner_changed"),
         (changed("sale_date") | changed("sale_price")).alias("sale_changed"),
         F.row_number().over(w).alias("_pos"),
-    ).where(F.col("_pos") > 1).drop("_prev_at", "_pos")
+    ).where(F.col("_pos") > 1).drop("_pos")
