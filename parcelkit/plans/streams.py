@@ -58,9 +58,12 @@ def streaming_tax_year_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared page records kept current as fetches arrive; bad fetches quarantined by a second stream."""
     table, ckpt = _locations(spark, "page_records", data_dir)
-    quarantine = table + "-quarantine"
-    jobs.page_ingest_stream(spark, _files(data_dir, "roll_pages"), table, quarantine, ckpt).awaitTermination()
+    files_glob = _files(data_dir, "roll_pages")
+    quarantine = jobs.page_quarantine_stream(spark, files_glob, join_path(table, "quarantine"), join_path(ckpt, "quarantine"))
+    jobs.page_ingest_stream(spark, files_glob, table, join_path(ckpt, "records")).awaitTermination()
+    quarantine.awaitTermination()
     return versioned.read_latest(spark, table).select(*jobs.INGEST_COLUMNS)
 
 

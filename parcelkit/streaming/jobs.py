@@ -73,7 +73,7 @@ def tax_year_bins_stream(spark: SparkSession, source: str, table: str, checkpoin
     return _run(bins.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
 
-def page_ingest_stream(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
+def page_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Prepare raw pages into flat records as fetches arrive.
 
@@ -89,17 +89,29 @@ def page_ingest_stream(spark: SparkSession, source: str, table: str, quarantine:
     ).select("source", "page_no", "_best.page_id", "_best.fetched_at", "_best.body")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
         features = ingest_rows(batch)
-        versioned.replace_groups(session, table, features, batch.select("source", "page_no"), ["source", "page_no"], epoch)
-        bad = page_ops.classify_fetches(batch.withColumn("http_status", F.lit(page_ops.OK_STATUS))).where(
-            F.col("reason").isNotNull()
-        ).select("page_id", "source", "page_no", "fetched_at", "reason")
-        versioned.merge_by_key(session, quarantine, bad, ["page_id"], epoch)
+        versioned.replace_groups(batch.sparkSession, table, features, batch.select("source", "page_no"),
+                                 ["source", "page_no"], epoch)
 
     return _run(chosen.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
 
+def page_quarantine_stream(spark: SparkSession, source: str, quarantine: str, checkpoint: str,
+                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Append every fetch that cannot feed the prepare jobs (failed status, unparsable
+    body, no features array) to ``quarantine``, with its reason.
+
+    A stateless stream into Parquet files: the file sink's own log makes each
+    fetch appear exactly once across restarts.
+    """
+    fetched = _stream(spark, ROLL_PAGES_SCHEMA, source, max_files)
+    bad = page_ops.classify_fetches(fetched).where(F.col("reason").isNotNull()).select(
+        "page_id", "source", "page_no", "fetched_at", "http_status", "reason"
+    )
+    writer = bad.writeStream.format("parquet").option("path", quarantine).outputMode("append")
+    return _run(writer, checkpoint, available_now)
+
+
 def ingest_rows(snapshot: DataFrame) -> DataFrame:
     """Flat rows of the three prepare jobs, unioned: source, page_no, page_id, feature_index, parcel_key, geog."""
     props = page_ops.exploded_features(snapshot, "properties").select(
