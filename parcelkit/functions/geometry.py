@@ -67,11 +67,6 @@ def polygon_parts(text: Column | str) -> Column:
     return F.when(ok, parts)
 
 
-def polygon_type(text: Column | str) -> Column:
-    """'Polygon' or 'MultiPolygon' when ``polygon_parts`` is usable, else NULL."""
-    return F.when(polygon_parts(text).isNotNull(), geojson_type(text))
-
-
 def point_coordinates(text: Column | str) -> Column:
     """[longitude, latitude] of a GeoJSON Point, NULL for anything else."""
     v = _variant(_col(text))

@@ -85,10 +85,10 @@ def parcels_without_property(shapes: DataFrame, records: DataFrame) -> DataFrame
 
 def invalid_geometry_report(shapes: DataFrame, records: DataFrame) -> DataFrame:
     """Parcel outlines and roll points whose geometry is missing or unusable."""
-    parcels = shapes.select(
+    parcels = geo.with_polygon(shapes, "geog", "_parts", problem_out="problem").select(
         F.lit("parcel_shapes").alias("table_name"),
         F.col("parcel_id").cast("string").alias("row_ref"),
-        geo.geometry_problem("geog", geo.POLYGON_TYPES).alias("problem"),
+        "problem",
     )
     points = records.select(
         F.lit("property_records").alias("table_name"),
