@@ -28,7 +28,7 @@ class Piece:
     doc_id: int | None
     doc_tokens: int
     start: int
-    ids: bytes
+    ids: bytes | memoryview
 
     def __len__(self) -> int:
         return len(self.ids) // ID_BYTES
@@ -38,7 +38,7 @@ class Piece:
         return Piece(self.doc_id, self.doc_tokens, self.start, head), Piece(self.doc_id, self.doc_tokens, self.start + length, tail)
 
 
-@dataclass
+@dataclass(eq=False)
 class Window:
     free: int
     pieces: list[Piece] = field(default_factory=list)
@@ -106,13 +106,13 @@ def pack_documents(
             Piece(number, len(ids) // ID_BYTES, 0, ids)
             for numbers, texts in text_batches(batches)
             for number, text in zip(numbers.to_pylist(), texts.to_pylist())
-            for ids in [encode(text or "") + end]
+            for ids in [memoryview(encode(text or "") + end)]
         )
         rows, size = [], 0
         for number, pieces in enumerate(pack(documents, capacity, spaces)):
             offset = 0
             for piece in pieces:
-                rows.append((piece.doc_id, piece.start, len(piece), piece.doc_tokens, first + number, offset, piece.ids))
+                rows.append((piece.doc_id, piece.start, len(piece), piece.doc_tokens, first + number, offset, bytes(piece.ids)))
                 offset += len(piece)
             size += offset
             if size >= BATCH_IDS:

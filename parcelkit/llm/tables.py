@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -51,3 +52,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     work before, and lost executors take nothing with them."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for tables that are joined: written as files, their size is known, so that
+    Spark can tell whether a table is small enough to be sent to all tasks."""
+    path = f"{shared_folder(frame.sparkSession)}/{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
