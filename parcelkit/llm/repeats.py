@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from parcelkit.llm.links import in_tiles
 from parcelkit.llm.suffix_array import repeated_windows
@@ -28,7 +28,6 @@ ANCHOR_BYTES = 32
 PART_BYTES = 1 << 22
 SORT_BYTES = 1 << 20
 
-STRETCH = pa.schema([("key", pa.int64()), ("digest", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("folded", pa.bool_())])
 SPAN = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -46,12 +45,12 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def stretches(text: bytes) -> Iterator[tuple[int, int, int, int, bool]]:
-    """(key, digest, start, windows, folded) of each run of windows with the same lowest hash.
-    `folded` says that the run may repeat itself, as its string stands in it more than once."""
+def stretches(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of windows with the same lowest hash, part by part of a long text: the part's offset and,
+    for each run in it, the key, start, number of windows and whether the run is folded. A folded run
+    may repeat itself, as its string stands in it more than once."""
     for offset in range(0, len(text) - WINDOW_BYTES + 1, PART_BYTES):
-        part = text[offset : offset + PART_BYTES + WINDOW_BYTES - 1]
-        hashes = anchor_hashes(np.frombuffer(part, np.uint8))
+        hashes = anchor_hashes(np.frombuffer(text[offset : offset + PART_BYTES + WINDOW_BYTES - 1], np.uint8))
         lowest, reach, span = hashes, 1, WINDOW_BYTES - ANCHOR_BYTES + 1
         while reach < span:
             step = min(reach, span - reach)
@@ -61,11 +60,7 @@ def stretches(text: bytes) -> Iterator[tuple[int, int, int, int, bool]]:
         starts = np.flatnonzero(np.concatenate([[True], ~same]))
         # The leftmost lowest string has just left the window, yet the lowest hash stays the same.
         again = np.concatenate([[False], same & (hashes[: len(same)] == lowest[:-1])])
-        folded = np.logical_or.reduceat(again, starts)
-        counts = np.diff(np.append(starts, len(lowest)))
-        for key, start, count, fold in zip(lowest[starts].view(np.int64).tolist(), starts.tolist(), counts.tolist(), folded.tolist()):
-            digest = xxh3_64_intdigest(part[start : start + count + WINDOW_BYTES - 1])
-            yield key, digest - (digest >> 63 << 64), offset + start, count, fold
+        yield offset, lowest[starts].view(np.int64), starts, np.diff(np.append(starts, len(lowest))), np.logical_or.reduceat(again, starts)
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -85,15 +80,31 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (id, start, end) that cover every repeated window of the columns id and text."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_batches(batches):
-            rows = [(key, digest, number, *rest) for number, text in zip(ids.to_pylist(), texts.to_pylist()) for key, digest, *rest in stretches((text or "").encode())]
-            yield record_batch(rows, STRETCH)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_batches(batches):
+            parts = [(keys, folded) for text in texts.to_pylist() for _, keys, _, _, folded in stretches((text or "").encode())]
+            if parts:
+                yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], ["key", "folded"])
 
-    schema = "key long, digest long, id long, start long, windows long, folded boolean"
-    found = docs.mapInArrow(scan, schema)
-    again = found.groupBy("key").agg(F.count("*").alias("times"), F.bool_or("folded").alias("any_folded")).where("times > 1 or any_folded").select("key")
-    candidates = checkpointed(found.drop("folded").join(again, "key"))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_batches(batches):
+            parts, digests, owners = [], [], []
+            for number, text in enumerate(texts.to_pylist()):
+                data = (text or "").encode()
+                for offset, keys, starts, windows, _ in stretches(data):
+                    starts = starts + offset
+                    spans = zip(starts.tolist(), (starts + windows + (WINDOW_BYTES - 1)).tolist())
+                    digests += [xxh3_64_digest(data[a:b]) for a, b in spans]
+                    parts.append((keys, starts, windows))
+                    owners.append(np.full(len(keys), number))
+            if parts:
+                keys, starts, windows = (np.concatenate(column) for column in zip(*parts))
+                digest = np.frombuffer(b"".join(digests), np.int64)
+                yield pa.record_batch([keys, digest, ids.take(pa.array(np.concatenate(owners))), starts, windows], ["key", "digest", "id", "start", "windows"])
+
+    keys = docs.mapInArrow(count, "key long, folded boolean").groupBy("key").agg(F.count("*").alias("times"), F.bool_or("folded").alias("folded"))
+    again = keys.where("times > 1 or folded").select("key")
+    candidates = checkpointed(docs.mapInArrow(place, "key long, digest long, id long, start long, windows long").join(again, "key"))
     same = ["key", "digest"]
     firsts = stored(candidates.groupBy(*same).agg(F.min(F.struct("id", "start", "windows")).alias("first")))
     copies = candidates.join(firsts, same).where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") == F.col("first.start"))))
@@ -101,10 +112,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     # The text of each distinct stretch, taken from the document where it stands first.
     wanted = firsts.select("key", "first.*").groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows")).alias("wanted"))
-    data = F.encode("text", "utf-8")
-    pieces = F.transform("wanted", lambda w: F.struct(w["key"].alias("key"), w["start"].alias("start"), F.substring(data, (w["start"] + 1).cast("int"), (w["windows"] + (WINDOW_BYTES - 1)).cast("int")).alias("data")))
-    distinct = docs.join(wanted, "id").select("id", F.explode(pieces).alias("piece")).select("id", "piece.*")
-    blocks = in_tiles(stored(distinct.dropDuplicates(["key", "id", "start"])), ["key"], "start").drop("own_tile")
+
+    def stretch(data: Column, w: Column) -> Column:
+        size = w["windows"] + (WINDOW_BYTES - 1)
+        return F.struct(w["key"].alias("key"), w["start"].alias("start"), F.substring(data, (w["start"] + 1).cast("int"), size.cast("int")).alias("data"))
+
+    # The outer transform has one element: it encodes a text once for all of its stretches.
+    pieces = F.flatten(F.transform(F.array(F.encode("text", "utf-8")), lambda data: F.transform("wanted", lambda w: stretch(data, w))))
+    distinct = stored(docs.join(wanted, "id").select("id", F.explode(pieces).alias("piece")).select("id", "piece.*"))
+    blocks = in_tiles(distinct, ["key"], "start").drop("own_tile")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None

@@ -8,6 +8,16 @@ import numpy as np
 SEPARATOR = 0xFF
 
 
+def eight_bytes(text: np.ndarray, depth: int) -> np.ndarray:
+    """The eight bytes from every place on as one number, places up to `depth` past the end included.
+    Numbers compare as their bytes do."""
+    padded = np.concatenate([text, np.full(depth + 16, SEPARATOR, np.uint8)])
+    words = np.zeros(len(padded) - 7, np.uint64)
+    for place in range(8):
+        words = (words << np.uint64(8)) | padded[place : len(padded) - 7 + place]
+    return words
+
+
 def sort_directly(words: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """Sort suffixes by their first `depth` bytes, eight at a time; only ties are looked at again."""
     order = suffixes[np.argsort(words[suffixes], kind="stable")]
@@ -35,11 +45,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     meets its successor first and puts it next in its own bucket.
     """
     size = len(text)
-    padded = np.concatenate([text, np.full(depth + 8, SEPARATOR, np.uint8)])
-    words = np.zeros(len(padded) - 7, np.uint64)
-    for place in range(8):
-        words = (words << np.uint64(8)) | padded[place : len(padded) - 7 + place]
+    words = eight_bytes(text, depth)
     # Equal neighbours are as small or large as the next pair that differs.
+    padded = np.concatenate([text, [np.uint8(SEPARATOR)]])
     different = np.flatnonzero(padded[:-1] != padded[1:])
     at = np.searchsorted(different, np.arange(size))
     decided = different[np.minimum(at, len(different) - 1)]
@@ -57,7 +65,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         firsts = text[before]
         by = np.argsort(firsts, kind="stable")
         ends = np.searchsorted(firsts[by], np.arange(257))
-        for first in np.unique(firsts):
+        for first in np.unique(firsts).tolist():
             waiting[first].append(before[by[ends[first] : ends[first + 1]]])
 
     for first in range(256):
@@ -75,15 +83,17 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, suffixes: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes, up to `limit`, each suffix shares with the one before it in the order."""
-    padded = np.concatenate([text, np.full(limit, SEPARATOR, np.uint8)])
+    words = eight_bytes(text, limit)
     shared = np.zeros(len(suffixes), np.int64)
-    open_pairs = np.arange(1, len(suffixes))
-    for depth in range(limit):
-        open_pairs = open_pairs[padded[suffixes[open_pairs] + depth] == padded[suffixes[open_pairs - 1] + depth]]
-        if not len(open_pairs):
-            break
-        shared[open_pairs] = depth + 1
-    return shared
+    same = np.arange(1, len(suffixes))
+    for depth in range(0, limit, 8):
+        difference = words[suffixes[same] + depth] ^ words[suffixes[same - 1] + depth]
+        ended = difference != 0
+        leading = sum((difference[ended] < np.uint64(1 << 64 - 8 * size)).astype(np.int64) for size in range(1, 8))
+        shared[same[ended]] = depth + leading
+        same = same[~ended]
+    shared[same] = limit
+    return np.minimum(shared, limit)
 
 
 def repeated_windows(strings: list[bytes], order: np.ndarray, length: int) -> list[np.ndarray]:
