@@ -2,7 +2,7 @@
 
 Inside the jobs a polygonal shape is ``parts``: ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>,
 i.e. parts -> rings -> vertices -> [longitude, latitude]. A Polygon is one part.
-Text is parsed once with ``try_parse_json`` (a VARIANT) and read with
+Text is parsed once with ``strict_json`` (a VARIANT) and read with
 ``try_variant_get``, so malformed text gives NULL instead of failing the job.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelkit.functions.parsing import strict_json
+
 PARTS_TYPE = "array<array<array<array<double>>>>"
 RING_LIST_TYPE = "array<array<array<double>>>"
 POINT_TYPE = "array<double>"
@@ -23,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _variant(text: Column) -> Column:
-    return F.try_parse_json(text)
+    return strict_json(text)
 
 
 def is_missing(text: Column | str) -> Column:
@@ -134,7 +136,7 @@ def with_polygon(df: DataFrame, text: str, parts_out: str = "parts", type_out: s
     projections that would repeat such an expensive expression, so a large
     outline is parsed once however many values are read from it.
     """
-    staged = df.withColumn("_gv", F.try_parse_json(F.col(text)))
+    staged = df.withColumn("_gv", strict_json(text))
     staged = staged.withColumn("_gt", F.try_variant_get("_gv", "$.type", "string")).withColumn(
         "_gc",
         F.when(F.col("_gt") == "Polygon", F.array(F.try_variant_get("_gv", "$.coordinates", RING_LIST_TYPE)))

@@ -70,3 +70,14 @@ def normalized_text(c: Column | str) -> Column:
 def failed(text: Column, typed: Column) -> Column:
     """1 when text is present but its typed reading is NULL, else 0 (for counting)."""
     return F.when(text.isNotNull() & typed.isNull(), 1).otherwise(0)
+
+
+def strict_json(text: Column | str) -> Column:
+    """The VARIANT of a text that is exactly one JSON document, else NULL.
+
+    The parser stops after the first document and ignores what follows. With the text as the
+    first element of an array that ends in a mark, anything that follows moves or breaks the mark.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit(',"#end"]')))
+    alone = (F.try_variant_get(marked, "$[1]", "string") == "#end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))

@@ -40,8 +40,9 @@ def duplicate_key_report(records: DataFrame, history: DataFrame, shapes: DataFra
 
 
 def history_key():
-    """'parcel|year' with both parts as given; a NULL year is written as nothing."""
-    return F.concat(F.col("parcel_number"), F.lit("|"), F.coalesce(F.col("year"), F.lit("")))
+    """'parcel|year' with both parts as given; without the bar when the year is NULL, so that
+    an empty year and a missing one stay two keys."""
+    return F.concat_ws("|", "parcel_number", "year")
 
 
 def value_component_check(history_typed: DataFrame) -> DataFrame:

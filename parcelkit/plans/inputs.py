@@ -18,10 +18,17 @@ def output_path(spark: SparkSession, layer: str, name: str) -> str:
 
 def publish(spark: SparkSession, df: DataFrame, layer: str, name: str,
             partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the stored table ``layer/name`` with ``df`` and return it read back."""
-    path = output_path(spark, layer, name)
-    files.replace_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    """Store ``df`` as the next version of ``layer/name`` and return that version read back.
+
+    Jobs that run side by side never write to files that another one reads.
+    """
+    return spark.read.parquet(files.replace_table(df, output_path(spark, layer, name), partition_by))
+
+
+def published(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
+    """The newest stored version of ``layer/name``, or None when there is none yet."""
+    version = files.latest_version(spark, output_path(spark, layer, name))
+    return None if version is None else spark.read.parquet(version)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

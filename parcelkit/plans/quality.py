@@ -85,7 +85,7 @@ UNION ALL
 SELECT 'parcel_shapes', brt_id, count(*), count(DISTINCT p) FROM parcel_shapes p
 WHERE brt_id IS NOT NULL GROUP BY brt_id HAVING count(*) > 1
 UNION ALL
-SELECT 'assessment_history', parcel_number || '|' || coalesce(year, ''), count(*), count(DISTINCT a)
+SELECT 'assessment_history', concat_ws('|', parcel_number, year), count(*), count(DISTINCT a)
 FROM assessment_history a GROUP BY parcel_number, year HAVING count(*) > 1"""
 
 LOAD_VOLUME_BY_WEEK_SQL = f"""

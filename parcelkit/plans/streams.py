@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over the files present now (availableNow).
 
-Progress lives under the session's checkpoint folder and output under the
-output root, both keyed by the source, so running a job again resumes it:
-files already processed are not counted again.
+Progress lives beside the output, under the durable output root, and both are keyed
+by the source. Running a job again, also in a new session, resumes it: no file is
+counted twice and none is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelkit.plans import charts, inputs
 from parcelkit.plans import history as history_plans
 from parcelkit.plans import pages as page_plans
-from parcelkit.session import checkpoint_dir, join_path
+from parcelkit.session import join_path
 from parcelkit.sources import files
 from parcelkit.sources.tables import table_path
 from parcelkit.streaming import jobs, versioned
@@ -37,7 +37,7 @@ def _locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]
     if generation is None or versioned.latest_version(spark, table) is None:
         generation = uuid.uuid4().hex
         files.write_small_file(spark, marker, generation)
-    return table, join_path(checkpoint_dir(spark), "parcelkit-streams", name, digest, generation.strip())
+    return table, join_path(table, "_progress", generation.strip())
 
 
 def _files(data_dir: str, name: str) -> str:

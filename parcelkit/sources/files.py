@@ -7,20 +7,50 @@ cluster.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelkit.session import join_path
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version of what is published at ``path``; names ascend with time."""
+    return join_path(path, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version below ``path``, or None before the first one.
+
+    A version counts once its _SUCCESS marker is there, so a failed or running write
+    leaves readers on the version before it.
+    """
+    fs, root, jvm = _hadoop_fs(spark, path)
+    if not fs.exists(root):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")), reverse=True)
+    return next((join_path(path, n) for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"{n}/_SUCCESS"))), None)
+
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next Parquet version of ``path`` and return the version's folder.
+
+    Earlier versions stay, for jobs that still read them.
+    """
+    version = new_version(path)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    return version
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """One JSON object per line, NULL fields written as null, replacing the old files."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_json_lines(df: DataFrame, path: str) -> str:
+    """The next version of ``path``: one JSON object per line, NULL fields written as null."""
+    version = new_version(path)
+    df.write.option("ignoreNullFields", "false").json(version)
+    return version
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -62,12 +92,6 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write (its _SUCCESS marker)."""
-    fs, target, jvm = _hadoop_fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")))
-
-
 def write_sharded_documents(lines: DataFrame, path: str) -> None:
     """Write (shard, pos, line) rows as one text file per shard, lines in ``pos`` order."""
     (
