@@ -49,7 +49,7 @@ class BacktrackingEncoder:
         self.automaton.make_automaton()
         self.apart = Memo(self._stay_apart, PAIRS_SIZE)
         self.words = Memo(self.encode_word)
-        self.chunks = Memo(lambda chunk: b"".join(map(self.words.__getitem__, self.vocabulary.pieces(chunk))))
+        self.chunks = self.vocabulary.remember(lambda pieces: b"".join(map(self.words.__getitem__, pieces)))
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether merging by rank would leave these two neighbours as they are.
@@ -101,7 +101,7 @@ class BacktrackingEncoder:
         return array("I", tokens).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, self.vocabulary.chunks(text)))
+        return b"".join(self.chunks(text))
 
 
 class TokenText:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -48,6 +49,9 @@ class Window:
         self.free -= len(piece)
 
 
+FREE = attrgetter("free")
+
+
 def pack(documents: Iterable[Piece], capacity: int = SEQUENCE_TOKENS, spaces: int = OPEN_WINDOWS) -> Iterator[list[Piece]]:
     """Sequences of pieces, from documents that come one at a time.
 
@@ -63,13 +67,14 @@ def pack(documents: Iterable[Piece], capacity: int = SEQUENCE_TOKENS, spaces: in
             head, piece = piece.cut(capacity)
             yield [head]
         while len(piece):
-            fitting = [w for w in windows if w.free >= len(piece)]
+            size = len(piece)
+            fitting = [w for w in windows if w.free >= size]
             if fitting:
-                window = min(fitting, key=lambda w: w.free)
+                window = min(fitting, key=FREE)
             elif len(windows) < spaces:
                 windows.append(window := Window(capacity))
             else:
-                window = min(windows, key=lambda w: w.free)
+                window = min(windows, key=FREE)
             head, piece = piece.cut(min(len(piece), window.free))
             window.add(head)
             if not window.free:

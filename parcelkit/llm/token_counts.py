@@ -63,8 +63,8 @@ def count_word(vocabulary: Vocabulary, word: str) -> int:
 def text_counter(path: str) -> Callable[[str], int]:
     vocabulary = load_vocabulary(path)
     words = Memo(lambda word: 1 if isinstance(word, int) else count_word(vocabulary, word))
-    chunks = Memo(lambda chunk: sum(map(words.__getitem__, vocabulary.pieces(chunk))))
-    return lambda text: sum(map(chunks.__getitem__, vocabulary.chunks(text)))
+    chunks = vocabulary.remember(lambda pieces: sum(map(words.__getitem__, pieces)))
+    return lambda text: sum(chunks(text))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import Any
 
 import regex
@@ -75,17 +76,26 @@ class Vocabulary:
             self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
 
     def chunks(self, text: str) -> list[str]:
-        """Cut before spaces. Where white space counts, a run of spaces stays with the chunk
-        before it except for the last, which starts the next one."""
+        """Cut at spaces, which the chunks do not show. Where white space counts, a run of spaces
+        stays with the chunk before it except for the last, which belongs to the next one."""
         if self.drops_space:
             return text.replace("\n", " ").split(" ")
         if any(token in text for token in self.special):
             return [text]
         if "  " in text or text.endswith(" "):
-            first, *rest = regex.split(" (?=[^ ])", text)
-        else:
-            first, *rest = text.split(" ")
-        return [first, *(" " + chunk for chunk in rest)]
+            return regex.split(" (?=[^ ])", text)
+        return text.split(" ")
+
+    def remember(self, compute: Callable[[list[int | str]], Any]) -> Callable[[str], Iterator[Any]]:
+        """A function that gives what `compute` makes of the pieces of each chunk of a text."""
+        first = Memo(lambda chunk: compute(self.pieces(chunk)))
+        later = first if self.drops_space else Memo(lambda chunk: compute(self.pieces(" " + chunk)))
+
+        def results(text: str) -> Iterator[Any]:
+            chunks = iter(self.chunks(text))
+            return chain((first[next(chunks)],), map(later.__getitem__, chunks))
+
+        return results
 
     def pieces(self, chunk: str) -> list[int | str]:
         """The words of a chunk, a printable character for each byte, and the ids of the
@@ -124,5 +134,5 @@ def library_ids(path: str) -> Callable[[str], bytes]:
         return array("I", [word] if isinstance(word, int) else [token.id for token in tokenize(word)]).tobytes()
 
     words = Memo(encode_word)
-    chunks = Memo(lambda chunk: b"".join(map(words.__getitem__, vocabulary.pieces(chunk))))
-    return lambda text: b"".join(map(chunks.__getitem__, vocabulary.chunks(text)))
+    chunks = vocabulary.remember(lambda pieces: b"".join(map(words.__getitem__, pieces)))
+    return lambda text: b"".join(chunks(text))
