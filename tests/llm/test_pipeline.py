@@ -32,7 +32,7 @@ def test_empty_table(spark, tiny_dir):
 
 def test_passages_that_end_inside_a_character(spark, tiny_dir):
     """Made-up texts: the shared passage is followed by letters that agree in their first byte only."""
-    passage = "word " * 3 + "".join(chr(97 + i % 23) for i in range(150))
+    passage = " ".join(str(i * i) for i in range(40))
     schema = "doc_id long, text string, n_chars int"
     docs = spark.createDataFrame([(1, passage + "é one", 0), (2, passage + "è two", 0)], schema)
     found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, docs, tiny_dir).collect()}
