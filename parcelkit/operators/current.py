@@ -32,6 +32,12 @@ def record_order() -> list[Column]:
     return [F.col("extracted_at"), p.money("market_value"), F.col("objectid")]
 
 
+def full_record_order(columns: list[str]) -> list[Column]:
+    """Like ``record_order``, then price, owner and location, then every column as text, so that any
+    two records that differ have an order."""
+    return [*record_order(), p.money("sale_price"), F.col("owner_1"), F.col("location"), *[F.col(c) for c in columns]]
+
+
 def current_values(records: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Current value per parcel: money market_value of its latest record.
 
