@@ -132,11 +132,12 @@ def pack_documents(
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document stands in the training sequences."""
-    return packed_pieces(read_documents(spark, data_dir))
+    """Where every piece of every document stands in the training sequences, with a checksum of its ids."""
+    pieces = packed_pieces(read_documents(spark, data_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The rows of `pack_documents`, token ids included, for the byte-level tokenizer."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack_documents(docs, tokenizer, end_id=0)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, tokenizer, end_id=0)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -37,3 +41,13 @@ def test_passages_that_end_inside_a_character(spark, tiny_dir):
     docs = spark.createDataFrame([(1, passage + "é one", 0), (2, passage + "è two", 0)], schema)
     found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, docs, tiny_dir).collect()}
     assert found == {1: passage + "é one", 2: " two"}
+
+
+def test_sequences_hold_the_tokens_of_every_document(spark, tiny_dir):
+    texts = ["one short text", "a longer text " * 900, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, docs, tiny_dir).collect(), key=lambda r: (r.doc_id, r.start))
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    for number, text in enumerate(texts):
+        ids = b"".join(r.ids for r in pieces if r.doc_id == number)
+        assert np.frombuffer(ids, "<u4").tolist() == encode(text or "", add_special_tokens=False).ids + [0]
