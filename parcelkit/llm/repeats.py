@@ -4,7 +4,9 @@ Comparing every suffix of a corpus would move each text a hundred times over. In
 cut into stretches by what it says, not by position: each window of 100 bytes belongs to the 32-byte
 string inside it with the lowest hash, so equal windows belong to equal strings wherever they stand.
 Only stretches whose string occurs again can hold repeats, and of equal stretches all but the first
-are repeats as a whole. The distinct ones are sorted as suffix arrays, key by key.
+are repeats as a whole. The distinct ones are sorted as suffix arrays, key by key. Where very many
+stretches share a key, as when documents open alike and then differ, their windows are compared one by
+one instead, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from xxhash import xxh3_64_digest
 
-from parcelkit.llm.links import in_tiles
 from parcelkit.llm.suffix_array import repeated_windows
 from parcelkit.llm.tables import checkpointed, read_documents, record_batch, stored, text_batches
 
@@ -27,6 +29,8 @@ ANCHOR_BYTES = 32
 #: Bytes of a text that are hashed at once, and bytes whose suffixes are sorted at once.
 PART_BYTES = 1 << 22
 SORT_BYTES = 1 << 20
+#: Bytes of the distinct stretches of one key, up to which they are sorted together.
+KEY_BYTES = 1 << 18
 
 SPAN = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -120,18 +124,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # The outer transform has one element: it encodes a text once for all of its stretches.
     pieces = F.flatten(F.transform(F.array(F.encode("text", "utf-8")), lambda data: F.transform("wanted", lambda w: stretch(data, w))))
     distinct = stored(docs.join(wanted, "id").select("id", F.explode(pieces).alias("piece")).select("id", "piece.*"))
-    blocks = in_tiles(distinct, ["key"], "start").drop("own_tile")
+    crowded = stored(distinct.groupBy("key").agg(F.sum(F.length("data")).alias("size")).where(F.col("size") > KEY_BYTES).select("key"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
         for batch in batches:
-            for row in zip(*(batch[name].to_pylist() for name in ("key", "tile", "other_tile", "id", "start", "data"))):
-                if size > SORT_BYTES and row[:3] != last:
+            for key, *row in zip(*(batch[name].to_pylist() for name in ("key", "id", "start", "data"))):
+                if size > SORT_BYTES and key != last:
                     yield spans_of(rows)
                     rows, size = [], 0
-                rows.append(row[3:])
-                size += len(row[5])
-                last = row[:3]
+                rows.append(row)
+                size += len(row[2])
+                last = key
         if rows:
             yield spans_of(rows)
 
@@ -144,9 +148,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 spans.append((number, start + int(run[0]), start + int(run[-1]) + WINDOW_BYTES))
         return record_batch(spans, SPAN)
 
-    block = ["key", "tile", "other_tile"]
-    sorted_spans = blocks.repartition(*block).sortWithinPartitions(*block).mapInArrow(sort, "id long, start long, end long")
-    return whole.union(sorted_spans)
+    few = distinct.join(crowded, "key", "left_anti")
+    sorted_spans = few.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "id long, start long, end long")
+    return whole.union(sorted_spans).union(spans_by_window(distinct.join(crowded, "key", "left_semi")))
+
+
+def spans_by_window(pieces: DataFrame) -> DataFrame:
+    """Spans of the windows that also stand earlier, from the columns key, id, start and data of
+    stretches. The work grows with the number of windows, however many stretches share a key."""
+    placed = pieces.select("key", "id", "start", "data", F.explode(F.sequence(F.lit(0), F.length("data") - WINDOW_BYTES)).alias("place"))
+    digest = F.xxhash64(F.substring("data", F.col("place") + 1, F.lit(WINDOW_BYTES)))
+    windows = placed.select("key", digest.alias("digest"), "id", (F.col("start") + F.col("place")).alias("start"))
+    same = ["key", "digest"]
+    firsts = windows.groupBy(*same).agg(F.count("*").alias("times"), F.min(F.struct("id", "start")).alias("first")).where("times > 1")
+    repeated = windows.join(firsts, same).where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
+    # Consecutive windows keep the same distance to their rank.
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("start"))
+    runs = repeated.select("id", "start", (F.col("start") - rank).alias("run")).groupBy("id", "run")
+    return runs.agg(F.min("start").alias("start"), (F.max("start") + WINDOW_BYTES).alias("end")).drop("run")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelkit.llm import links
+from parcelkit.llm import repeats
 from parcelkit.llm.repeats import documents_without_repeats, remove_repeats
-from parcelkit.llm.suffix_array import common_prefixes, suffix_array
+from parcelkit.llm.suffix_array import common_prefixes, repeated_windows, suffix_array
 
 
 @settings(max_examples=300, deadline=None)
@@ -61,15 +61,30 @@ def made_up_texts():
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("tile_rows", [3, 2048])
-def test_repeats_are_removed_to_the_byte(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(links.in_tiles, "__defaults__", (tile_rows,))
+@pytest.mark.parametrize("key_bytes", [0, 400, 1 << 18])
+def test_repeats_are_removed_to_the_byte(spark, monkeypatch, key_bytes):
+    monkeypatch.setattr(repeats, "KEY_BYTES", key_bytes)
     texts = made_up_texts()
     rows = spark.createDataFrame([(i, t, 3) for i, t in texts.items()], "doc_id long, text string, start int")
     found = {r.doc_id: (bytes(r.kept), r.n_spans, r.n_bytes) for r in remove_repeats(rows.repartition(5)).collect()}
     assert found == brute_force(texts)
 
 
+def test_texts_that_open_alike_are_not_sorted_together(spark, monkeypatch):
+    """Made-up texts with one opening, each followed by something else."""
+
+    def sort_few(strings, order, length):
+        assert sum(map(len, strings)) < 1_500_000
+        return repeated_windows(strings, order, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", sort_few)
+    opening = " ".join(str(i * i) for i in range(50))
+    texts = {i: opening + hashlib.sha256(str(i).encode()).hexdigest() * 2 for i in range(20_000)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (bytes(r.kept), r.n_spans, r.n_bytes) for r in remove_repeats(rows).collect()}
+    assert found == brute_force(texts)
+
+
 def test_documents_against_every_window(spark, tiny_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
     expected = {i: (hashlib.sha256(kept).hexdigest(), gaps, size - len(kept)) for i, (kept, gaps, size) in brute_force(texts).items()}
