@@ -1,21 +1,27 @@
 """Records-API page scan as a Spark data source.
 
-Each page of an extract is one input partition, so pages are fetched in
-parallel by the executors and never pass through the Spark driver. Every fetch
-attempt becomes one row shaped like ``roll_pages`` (page_id, source, page_no,
-fetched_at, http_status, body); a failed attempt is retried up to ``attempts``
-times, and the prepare jobs later keep the latest successful fetch per page.
+Pages are fetched in parallel by the executors and never pass through the Spark
+driver. Every fetch attempt becomes one row shaped like ``roll_pages`` (page_id,
+source, page_no, fetched_at, http_status, body). A page is asked for until an
+answer is good (status 200 and one JSON document with a features array), up to
+``attempts`` times.
+
+The scan reads the whole source: ``readers`` partitions take turns at the pages,
+and each goes on until a good answer has no features, which is the end. A page
+without a good answer fails the scan, as the end could not be told from a gap.
+With ``pages`` only that many pages are read, one partition each, and
+``page_attempts`` reports those without a good answer.
 
     spark.dataSource.register(RecordsApiPages)
     pages = (spark.read.format("parcelkit_api_pages")
-             .option("url", "https://host/api?page={page_no}").option("source", "properties")
-             .option("pages", "440").load())
+             .option("url", "https://host/api?page={page_no}").option("source", "properties").load())
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import time
 from collections.abc import Iterator
 
@@ -45,29 +51,61 @@ def fetch_id(source: str, page_no: int, fetched_at: dt.datetime, attempt: int) -
     return int.from_bytes(digest[:8], "big") >> 1
 
 
+def features_of(status: int, body: str) -> list | None:
+    """The features of a good answer, None for any other."""
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        document = json.loads(body, parse_constant=reject) if status == 200 else None
+    except (ValueError, RecursionError):
+        return None
+    features = document.get("features") if isinstance(document, dict) else None
+    return features if isinstance(features, list) else None
+
+
 class PageReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.url = options["url"]
         self.source = options.get("source", "properties")
         self.first = int(options.get("first_page", "1"))
-        self.pages = int(options["pages"])
+        self.pages = int(options["pages"]) if "pages" in options else None
+        self.readers = max(1, int(options.get("readers", "8")))
         self.attempts = max(1, int(options.get("attempts", "3")))
         self.timeout = float(options.get("timeout", "60"))
         self.backoff = float(options.get("backoff_seconds", "2"))
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(page_no) for page_no in range(self.first, self.first + self.pages)]
+        count = self.readers if self.pages is None else self.pages
+        return [InputPartition(page_no) for page_no in range(self.first, self.first + count)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         page_no = int(partition.value)
+        if self.pages is not None:
+            yield from self.ask(page_no)[0]
+            return
+        while True:
+            answers, features = self.ask(page_no)
+            if features is None:
+                raise RuntimeError(f"page {page_no} of {self.source} has no good answer after {self.attempts} attempts; the last status was {answers[-1][4]}")
+            if not features:
+                return
+            yield from answers
+            page_no += self.readers
+
+    def ask(self, page_no: int) -> tuple[list[tuple], list | None]:
+        """One row per attempt at a page, and the features of its good answer."""
         url = self.url.format(page_no=page_no, offset=(page_no - self.first), source=self.source)
+        answers = []
         for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.backoff * (2 ** (attempt - 1)))
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             status, body = fetch(url, self.timeout)
-            yield (fetch_id(self.source, page_no, fetched_at, attempt), self.source, page_no, fetched_at, status, body)
-            if status == 200:
-                return
-            time.sleep(self.backoff * (2 ** attempt))
+            answers.append((fetch_id(self.source, page_no, fetched_at, attempt), self.source, page_no, fetched_at, status, body))
+            if (features := features_of(status, body)) is not None:
+                return answers, features
+        return answers, None
 
 
 class RecordsApiPages(DataSource):

@@ -6,6 +6,9 @@ import json
 import os
 import tempfile
 
+import pytest
+
+from parcelkit.operators import extract
 from parcelkit.operators import pages as page_ops
 from parcelkit.sources.api import RecordsApiPages
 
@@ -34,3 +37,19 @@ def test_pages_are_fetched_and_failures_recorded(spark):
     assert page_ops.pages_without_success(fetched).collect()[0]["page_no"] == 2
     prepared = page_ops.prepare_property_features(page_ops.snapshot_pages(fetched)).collect()
     assert sorted(r["parcel_number"] for r in prepared) == ["000000001", "000000003"]
+
+
+def test_the_scan_reads_to_the_end_of_the_source(spark, tmp_path):
+    # Made-up API responses for the test; the pages after the fifth have no features.
+    for page_no in range(1, 8):
+        (tmp_path / f"{page_no}.json").write_text(json.dumps({"features": [{"id": page_no}] if page_no < 6 else []}))
+    spark.dataSource.register(RecordsApiPages)
+    scan = spark.read.format("parcelkit_api_pages").option("url", f"file://{tmp_path}/{{page_no}}.json").option("attempts", "2").option("backoff_seconds", "0").option("readers", "2")
+    assert sorted(r.page_no for r in scan.load().collect()) == [1, 2, 3, 4, 5]
+
+    # A body cut in half, made up for the test, comes with status 200 all the same.
+    (tmp_path / "3.json").write_text('{"features": [{"id"')
+    with pytest.raises(Exception, match="page 3 of properties has no good answer"):
+        scan.load().collect()
+    limited = extract.page_attempts(extract.requested_answers(scan.option("pages", "4").load()))
+    assert {r.page_no: (r.attempts, r.features) for r in limited.collect()} == {1: (1, 1), 2: (1, 1), 3: (2, None), 4: (1, 1)}
