@@ -24,6 +24,8 @@ from parcelkit.llm.tables import read_documents, record_batch, stored, text_batc
 TOP = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 16_384
+#: Queries that one task answers from a shard on average; bounds its memory.
+QUERY_BLOCK = 16_384
 BLOCK_DOCUMENTS = 64
 WORD = re.compile(r"\w+")
 
@@ -120,9 +122,12 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_column: str =
     weight = F.log1p((total - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     weighted = asked.join(frequency, "term").groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
     shards = max(1, -(-total // SHARD_DOCUMENTS))
-    sent = stored(weighted.select(F.col("id").alias("query_id"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
+    sent = stored(weighted.select("row", F.col("id").alias("query_id"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
+    blocks = max(1, -(-sent.count() // QUERY_BLOCK))
+    sent = sent.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).drop("row")
     sent = sent.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     dealt = indexed.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def answer(documents: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(documents) or not len(asked):
@@ -138,7 +143,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_column: str =
                 hits += [(number, document, score) for document, score in found]
         return pa.Table.from_batches([record_batch(hits, HIT)])
 
-    hits = dealt.groupBy("shard").cogroup(sent.groupBy("shard")).applyInArrow(answer, "query_id long, id long, score double")
+    hits = dealt.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInArrow(answer, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
 

@@ -11,6 +11,7 @@ import pytest
 
 from parcelkit.llm import search as module
 from parcelkit.llm.search import search, similar_documents
+from parcelkit.llm.tables import record_batch
 
 
 def brute_force(docs, queries, top):
@@ -48,6 +49,20 @@ def test_top_documents_equal_brute_force(spark, monkeypatch):
     assert search(rows.limit(0), rows).count() == search(rows, rows.limit(0)).count() == 0
 
 
+def test_no_task_answers_all_queries(spark, monkeypatch):
+    """Made-up texts, each of which is a query."""
+
+    def few_queries(rows, schema):
+        assert "query_id" not in schema.names or len({row[0] for row in rows}) < 100
+        return record_batch(rows, schema)
+
+    monkeypatch.setattr(module, "QUERY_BLOCK", 30, raising=False)
+    monkeypatch.setattr(module, "record_batch", few_queries)
+    docs = {i: f"common w{i} w{i % 17}" for i in range(300)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    same(search(rows, rows, top=4).collect(), brute_force(docs, docs, 4), 4)
+
+
 def test_every_fiftieth_document_finds_itself(spark, tiny_dir):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
     found = similar_documents(spark, tiny_dir).collect()
