@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove long strings that stand earlier in the corpus; characters cut in two go as a whole.
     Documents of which nothing but white space is left are dropped."""
-    kept = remove_repeats(docs).select("doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("kept"))
+    kept = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept"))
     rest = docs.join(kept, "doc_id").where(F.length(F.trim("kept")) > 0)
     return rest.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}).select(*docs.columns)
 

@@ -67,8 +67,9 @@ def stretches(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nda
         yield offset, lowest[starts].view(np.int64), starts, np.diff(np.append(starts, len(lowest))), np.logical_or.reduceat(again, starts)
 
 
-def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """The text without the bytes of the spans, and the number of gaps."""
+def cut(text: bytes, spans: list[tuple[int, int]], whole_characters: bool = False) -> tuple[bytes, int]:
+    """The text without the bytes of the spans, and the number of gaps. With `whole_characters`, those
+    that a span cuts in two go as well."""
     kept, at, gaps = [], 0, 0
     removed_to = -1
     for start, end in sorted(spans):
@@ -78,6 +79,8 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
         removed_to = max(removed_to, end)
         at = removed_to
     kept.append(text[at:])
+    if whole_characters and gaps:
+        kept = [part.decode(errors="ignore").encode() for part in kept]
     return b"".join(kept), gaps
 
 
@@ -168,12 +171,13 @@ def spans_by_window(pieces: DataFrame) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), (F.max("start") + WINDOW_BYTES).alias("end")).drop("run")
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove every byte that is covered by a string of 100 bytes which also starts earlier in the
     corpus: in a document of lower id, or before in the same one.
 
     Returns one row per input row: the id, `n_bytes`, `n_spans` (maximal removed runs) and `kept`, the
-    remaining bytes in UTF-8 (a run may end inside a character). Null, empty and short texts stay as
+    remaining bytes in UTF-8 (a run may end inside a character; with `whole_characters`, what is left of
+    that character goes too). Null, empty and short texts stay as
     they are. Rows of the same id and text count as one document. A null id comes before all others
     and keeps its text. Columns other than the two named are ignored.
     """
@@ -186,7 +190,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             found = []
             for number, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
                 data = (text or "").encode()
-                kept, gaps = cut(data, [(s["start"], s["end"]) for s in spans or ()])
+                kept, gaps = cut(data, [(s["start"], s["end"]) for s in spans or ()], whole_characters)
                 found.append((number, len(data), gaps, kept))
             yield record_batch(found, schema)
 

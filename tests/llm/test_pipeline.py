@@ -43,6 +43,15 @@ def test_passages_that_end_inside_a_character(spark, tiny_dir):
     assert found == {1: passage + "é one", 2: " two"}
 
 
+def test_replacement_characters_of_the_documents_stay(spark, tiny_dir):
+    """Made-up texts that hold the character U+FFFD themselves, with and without a removed passage."""
+    passage = " ".join(str(i * i) for i in range(40))
+    texts = {1: passage + "é \ufffd one", 2: "\ufffd two é" + passage + "è \ufffd", 3: "three \ufffd"}
+    docs = spark.createDataFrame([(i, text, 0) for i, text in texts.items()], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, docs, tiny_dir).collect()}
+    assert found == texts | {2: "\ufffd two é \ufffd"}
+
+
 def test_sequences_hold_the_tokens_of_every_document(spark, tiny_dir):
     texts = ["one short text", "a longer text " * 900, None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
