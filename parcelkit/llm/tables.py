@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Texts handed to a worker's code at once, by number and by bytes; bounds its memory.
 SLICE_ROWS = 256
@@ -31,6 +32,14 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
             start += rows
 
 
+def sampled(rows: DataFrame, id_column: str, share: float) -> DataFrame:
+    """About this share of the rows, chosen by a hash of their id: the same ones at every run. The whole hash
+    is compared, so the smallest share of a large table still selects rows."""
+    if share >= 1:
+        return rows
+    return rows.where(F.xxhash64(id_column) < int(share * 2.0**64) - 2**63)
+
+
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema)], schema)
