@@ -10,6 +10,7 @@ import pytest
 
 from parcelkit.operators import extract
 from parcelkit.operators import pages as page_ops
+from parcelkit.plans.extract import pull_source
 from parcelkit.sources.api import RecordsApiPages
 
 
@@ -53,3 +54,55 @@ def test_the_scan_reads_to_the_end_of_the_source(spark, tmp_path):
         scan.load().collect()
     limited = extract.page_attempts(extract.requested_answers(scan.option("pages", "4").load()))
     assert {r.page_no: (r.attempts, r.features) for r in limited.collect()} == {1: (1, 1), 2: (1, 1), 3: (2, None), 4: (1, 1)}
+
+
+def write_pages(folder, pages, rows):
+    """Made-up API responses for the test: files that hold the pages and the count of rows."""
+    for page_no, numbers in pages.items():
+        (folder / f"{page_no}.json").write_text(json.dumps({"features": [{"id": number} for number in numbers]}))
+    (folder / "count.json").write_text(json.dumps({"fields": {"count": {"type": "number"}}, "rows": [{"count": rows}]}))
+    return {"url": f"file://{folder}/{{page_no}}.json", "count_url": f"file://{folder}/count.json", "page_rows": "2", "attempts": "2", "backoff_seconds": "0"}
+
+
+def test_empty_pages_in_the_middle_lose_nothing(spark, tmp_path):
+    options = write_pages(tmp_path, {1: [1], 2: [2], 3: [], 4: [], 5: [5], 6: [6], 7: [7], 8: [], 9: []}, 18)
+    spark.dataSource.register(RecordsApiPages)
+    found = spark.read.format("parcelkit_api_pages").options(**options).load()
+    assert sorted(r.page_no for r in found.collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    del options["count_url"]
+    found = spark.read.format("parcelkit_api_pages").options(readers="2", end_after="3", **options).load()
+    assert sorted(r.page_no for r in found.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+    # Page 5 fails after the empty page 3, but page 7 shows that it lies within the source.
+    (tmp_path / "5.json").unlink()
+    with pytest.raises(Exception, match="page 5 of properties has no good answer"):
+        found.collect()
+
+
+@pytest.fixture
+def own_output(spark, tmp_path):
+    spark.conf.set("parcelkit.output.dir", str(tmp_path / "out"))
+    yield
+    spark.conf.unset("parcelkit.output.dir")
+
+
+def test_a_stopped_pull_goes_on_where_it_was(spark, tmp_path, own_output):
+    (tmp_path / "api").mkdir()
+    options = write_pages(tmp_path / "api", {1: [1, 2], 2: [], 3: [5]}, 5)
+
+    def pull(extract="first week"):
+        return {row.page_no: len(json.loads(row.body)["features"]) for row in pull_source(spark, "properties", extract, **options).collect()}
+
+    assert pull() == {1: 2, 2: 0, 3: 1}
+    # The source has grown; its first page is gone, so that asking for it again would fail.
+    (tmp_path / "api" / "1.json").unlink()
+    write_pages(tmp_path / "api", {3: [5, 6], 4: [7]}, 7)
+    assert pull() == {1: 2, 2: 0, 3: 2, 4: 1}
+    write_pages(tmp_path / "api", {5: [9]}, 9)
+    (tmp_path / "api" / "4.json").write_text('{"features": [{')  # cut in half, made up for the test
+    with pytest.raises(Exception, match="page 4 of properties has no good answer"):
+        pull()
+    write_pages(tmp_path / "api", {4: [7, 8]}, 9)
+    assert pull() == {1: 2, 2: 0, 3: 2, 4: 2, 5: 1}
+    with pytest.raises(Exception, match="page 1 of properties has no good answer"):
+        pull("second week")
