@@ -52,8 +52,12 @@ def current_values(records: DataFrame, extra: dict[str, Column] | None = None) -
     return out.withColumnRenamed("parcel_number", "property_id")
 
 
-def current_properties(records: DataFrame) -> DataFrame:
-    """The current roll: one row per parcel number, its latest record, typed."""
+#: The columns of typed current rows that decide which of two is the later one.
+CURRENT_ORDER = ["extracted_at", "market_value", "objectid", "sale_price", "owner_1", "location"]
+
+
+def current_properties(records: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """The current roll: one row per parcel number, its latest record, typed. ``more`` adds columns as text."""
     payload = {
         "market_value": p.money("market_value"),
         "sale_price": p.money("sale_price"),
@@ -61,11 +65,9 @@ def current_properties(records: DataFrame) -> DataFrame:
         "location": F.col("location"),
         "extracted_at": F.col("extracted_at"),
     }
+    payload.update({column: F.col(column) for column in more or []})
     out = latest_per_key(records, "parcel_number", record_order(), payload)
-    return out.select(
-        F.col("parcel_number").alias("property_id"),
-        "parcel_number", "market_value", "sale_price", "owner_1", "location", "extracted_at",
-    )
+    return out.select(F.col("parcel_number").alias("property_id"), "parcel_number", *payload)
 
 
 def merge_current_properties(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -92,12 +94,12 @@ def change_log(records: DataFrame) -> DataFrame:
     Exact repeats are folded first by ``dropDuplicates`` (an aggregate that
     combines on every partition before the shuffle), so however often a record
     repeats, the per-parcel window only orders that parcel's distinct loads.
+    Records of one load are ordered as the current roll orders them, column by
+    column if need be, so that the flags never depend on chance.
     """
     distinct = records.dropDuplicates()
-    w = Window.partitionBy("parcel_number").orderBy(
-        F.col("extracted_at").asc_nulls_first(), p.money("market_value").asc_nulls_first(),
-        F.col("objectid").asc_nulls_first(),
-    )
+    columns = [c for c in records.columns if c not in ("parcel_number", "extracted_at")]
+    w = Window.partitionBy("parcel_number").orderBy(*[c.asc_nulls_first() for c in full_record_order(columns)])
 
     def prev(c: str) -> Column:
         return F.lag(c).over(w)

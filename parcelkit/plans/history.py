@@ -10,6 +10,7 @@ from parcelkit.operators import current
 from parcelkit.operators import history as ops
 from parcelkit.operators.maptable import latest_year_value
 from parcelkit.plans import inputs, sqltext
+from parcelkit.sources.tables import ROLL_COLUMNS
 
 # Address text the history widget searches for when none is given.
 DEFAULT_SEARCH = "2000 n orchard"
@@ -50,15 +51,16 @@ def top_value_increases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_assessment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all history loads into one row per parcel and tax year; stored by key."""
-    merged = ops.upsert_assessment_history(inputs.history(spark, data_dir))
-    return inputs.publish(spark, merged, "core", "assessment_history_current")
+    """Merge the history loads into the stored table of one row per parcel and tax year."""
+    latest = ops.upsert_assessment_history(inputs.history(spark, data_dir))
+    return inputs.merge(spark, data_dir, latest, "assessment_history_by_year", ["parcel_number", "year"], ops.RESTATEMENT_ORDER)
 
 
 def upsert_current_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all roll loads into the current property table; stored by key."""
-    merged = current.current_properties(inputs.records(spark, data_dir))
-    return inputs.publish(spark, merged, "core", "current_properties")
+    """Merge the roll loads into the stored table of current properties."""
+    latest = current.current_properties(inputs.records(spark, data_dir), ["objectid"])
+    merged = inputs.merge(spark, data_dir, latest, "properties_by_number", ["property_id"], current.CURRENT_ORDER)
+    return merged.drop("objectid")
 
 
 def property_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -150,7 +152,9 @@ o AS (SELECT parcel_number, extracted_at, market_value, owner_1, sale_date, sale
       FROM d
       WINDOW w AS (PARTITION BY parcel_number
                    ORDER BY extracted_at ASC NULLS FIRST, {sqltext.money('market_value')} ASC NULLS FIRST,
-                            objectid ASC NULLS FIRST))
+                            objectid ASC NULLS FIRST, {sqltext.money('sale_price')} ASC NULLS FIRST,
+                            owner_1 ASC NULLS FIRST, location ASC NULLS FIRST,
+                            {', '.join(f'{c} ASC NULLS FIRST' for c in ROLL_COLUMNS)}))
 SELECT parcel_number, extracted_at,
        market_value IS DISTINCT FROM p_mv AS value_changed,
        owner_1 IS DISTINCT FROM p_owner AS owner_changed,

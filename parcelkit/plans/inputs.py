@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.functions import parsing as p
-from parcelkit.operators import core, current
+from parcelkit.operators import core, current, parcels
 from parcelkit.session import join_path, warehouse_dir
-from parcelkit.sources import files, tables
+from parcelkit.sources import files, keyed, tables
 
 
 def output_path(spark: SparkSession, layer: str, name: str) -> str:
@@ -25,6 +27,12 @@ def publish(spark: SparkSession, df: DataFrame, layer: str, name: str,
     return spark.read.parquet(files.replace_table(df, output_path(spark, layer, name), partition_by))
 
 
+def merge(spark: SparkSession, data_dir: str, rows: DataFrame, name: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Merge ``rows`` by key into the stored table ``core/name`` that belongs to ``data_dir``; returns all of it."""
+    owner = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return keyed.merge_by_key(rows, output_path(spark, "core", f"{name}/{owner}"), keys, order)
+
+
 def published(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
     """The newest stored version of ``layer/name``, or None when there is none yet."""
     version = files.latest_version(spark, output_path(spark, layer, name))
@@ -44,6 +52,12 @@ def shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.parcel_shapes(spark, data_dir)
 
 
+def current_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's parcel shapes: the registry's later changes and withdrawals merged into the stored table."""
+    states = parcels.parcel_states(shapes(spark, data_dir), tables.parcel_updates(spark, data_dir))
+    return parcels.present(merge(spark, data_dir, states, "current_parcels", ["parcel_id"], parcels.STATE_ORDER))
+
+
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.roll_pages(spark, data_dir)
 

@@ -67,11 +67,24 @@ ROLL_PAGES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+PARCEL_UPDATES_SCHEMA = T.StructType([
+    T.StructField("update_id", T.LongType()),
+    T.StructField("parcel_id", T.LongType()),
+    T.StructField("removed", T.BooleanType()),
+    T.StructField("brt_id", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("gross_area", T.StringType()),
+    T.StructField("num_accounts", T.IntegerType()),
+    T.StructField("geog", T.StringType()),
+    T.StructField("extracted_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "property_records": PROPERTY_RECORDS_SCHEMA,
     "assessment_history": ASSESSMENT_HISTORY_SCHEMA,
     "parcel_shapes": PARCEL_SHAPES_SCHEMA,
     "roll_pages": ROLL_PAGES_SCHEMA,
+    "parcel_updates": PARCEL_UPDATES_SCHEMA,
 }
 
 
@@ -117,3 +130,7 @@ def parcel_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "roll_pages")
+
+
+def parcel_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "parcel_updates")

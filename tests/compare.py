@@ -8,7 +8,7 @@ import json
 import math
 from collections import Counter
 
-TABLES = ["property_records", "assessment_history", "parcel_shapes", "roll_pages"]
+TABLES = ["property_records", "assessment_history", "parcel_shapes", "parcel_updates", "roll_pages"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
