@@ -18,13 +18,19 @@ def output_path(spark: SparkSession, layer: str, name: str) -> str:
     return join_path(warehouse_dir(spark), layer, name)
 
 
+def store(spark: SparkSession, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Store ``df`` as the next version of ``layer/name`` and return the version's folder."""
+    return files.replace_table(df, output_path(spark, layer, name), partition_by)
+
+
 def publish(spark: SparkSession, df: DataFrame, layer: str, name: str,
             partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as the next version of ``layer/name`` and return that version read back.
 
-    Jobs that run side by side never write to files that another one reads.
+    Jobs that run side by side never write to files that another one reads. An empty table
+    partitioned by a column has no file, so the version is read with the columns of ``df``.
     """
-    return spark.read.parquet(files.replace_table(df, output_path(spark, layer, name), partition_by))
+    return spark.read.schema(df.schema).parquet(store(spark, df, layer, name, partition_by)).select(*df.columns)
 
 
 def merge(spark: SparkSession, data_dir: str, rows: DataFrame, name: str, keys: list[str], order: list[str]) -> DataFrame:

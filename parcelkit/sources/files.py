@@ -1,4 +1,4 @@
-"""Writers: tables, JSON Lines, small named files and sharded documents.
+"""Writers: tables, JSON Lines and small named files.
 
 Every writer goes through Spark or the Hadoop FileSystem of the target path, so
 the same code writes to a local folder in tests and to shared storage on a
@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelkit.session import join_path
@@ -60,6 +61,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = _hadoop_fs(spark, path)
+    return fs.exists(target)
+
+
 def write_small_file(spark: SparkSession, path: str, content: str) -> None:
     """Write one small text document (a chart config) to ``path``, replacing it.
 
@@ -92,13 +98,7 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_sharded_documents(lines: DataFrame, path: str) -> None:
-    """Write (shard, pos, line) rows as one text file per shard, lines in ``pos`` order."""
-    (
-        lines.repartition("shard")
-        .sortWithinPartitions("shard", "pos")
-        .select("shard", "line")
-        .write.mode("overwrite")
-        .partitionBy("shard")
-        .text(path)
-    )
+def arrow_filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+    """The PyArrow filesystem of a folder and the folder's path in it, for files that tasks write themselves."""
+    plain = root[len("file:"):] if root.startswith("file:") and not root.startswith("file://") else root
+    return pafs.FileSystem.from_uri(plain if "://" in plain else "file://" + plain)

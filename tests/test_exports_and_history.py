@@ -8,11 +8,13 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelkit.operators import current, export, history
 from parcelkit.operators.core import typed_history
 from parcelkit.sources import files, tables
+from parcelkit.sources.geojson import write_feature_collections
 
 
 def test_chart_documents_sorted_with_nulls_first(spark):
@@ -45,10 +47,17 @@ def test_geojson_features_and_shards(spark):
                                           "current_assessed_value": 95000.5, "tax_year_assessed_value": None}
     assert feats["002"]["geometry"] is None
     out = tempfile.mkdtemp(prefix="geojson-")
-    files.write_sharded_documents(export.feature_collection_lines(export.geojson_features(rows), 3), out + "/fc")
-    docs = [json.load(open(f)) for f in glob.glob(os.path.join(out, "fc", "shard=*", "part-*"))]
+    version = write_feature_collections(export.geojson_features(rows).repartition(3), out + "/fc")
+    docs = [json.load(open(f)) for f in glob.glob(os.path.join(version, "part-*"))]
+    assert len(docs) == 3 == len(json.load(open(os.path.join(version, "collections.json"))))
     assert all(d["type"] == "FeatureCollection" for d in docs)
     assert sorted(f["properties"]["property_id"] for d in docs for f in d["features"]) == sorted(feats)
+    failing = export.geojson_features(rows).withColumn("feature", F.when(F.col("property_id") < "030", F.col("feature")).otherwise(F.raise_error(F.lit("made to fail"))))
+    with pytest.raises(Exception, match="made to fail"):
+        write_feature_collections(failing, out + "/fc")
+    assert files.latest_version(spark, out + "/fc") == version
+    nothing = write_feature_collections(export.geojson_features(rows.limit(0)), out + "/fc")
+    assert [json.load(open(f)) for f in glob.glob(os.path.join(nothing, "part-*"))] == [{"type": "FeatureCollection", "features": []}]
 
 
 def test_change_log_matches_brute_force(spark, small_dir):
