@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm.tables import read_documents, text_batches
+from parcelkit.llm.tables import MEMORIES, read_documents, text_batches
 from parcelkit.llm.vocabulary import Memo, load_vocabulary
 
 #: Stands for the end-of-word suffix; no byte is ever written as this character.
@@ -128,16 +128,19 @@ class TokenText:
         return self.buffer[places[:-1]].tobytes()
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> BacktrackingEncoder:
     return BacktrackingEncoder(path)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def token_text(path: str) -> TokenText:
     return TokenText(path)
 
 
+MEMORIES += [encoder.cache_clear, token_text.cache_clear]
+
+
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text: one row per input row with the id and `ids`, an array of integers.
 
@@ -147,7 +150,7 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)
-        for ids, texts in text_batches(batches):
+        for ids, texts in text_batches(batches, remembers=True):
             coded = [coder.encode(text or "") for text in texts.to_pylist()]
             offsets = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(coded), "<i4")))
@@ -165,7 +168,7 @@ def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_text(tokenizer)
-        for keys, lists in text_batches(batches):
+        for keys, lists in text_batches(batches, remembers=True):
             texts = [table.decode(np.asarray(one.values.drop_null(), np.int64)).decode() if one.is_valid else "" for one in lists]
             yield pa.record_batch([keys, lists, pa.array(texts, pa.string())], ["id", "ids", "decoded"])
 

@@ -158,6 +158,8 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     ids = np.zeros((sizes[0], len(blocks)), np.int64)
     for i, block in enumerate(blocks):
         ids[: len(block), i] = block
+    if ids.max(initial=0) > 0xFFFF:
+        raise ValueError(f"token id {ids.max()} does not fit into two bytes")
     model, writer = Model(len(blocks)), Writer(len(blocks))
     for step, active in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]), "left")):
         now, rows = ids[step, :active], model.rows[:active]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm.tables import read_documents, record_batch, text_batches
+from parcelkit.llm.tables import read_documents, record_batch, sampled, text_batches
 
 DIMENSIONS = 512
 #: Labelled documents to learn from at most.
@@ -73,7 +73,7 @@ def learn_prototypes(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[st
     """
     labelled = docs.where("lang is not null and text is not null")
     share = min(1.0, sample_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sampled(labelled, "doc_id", share)
     schema = pa.schema([("lang", pa.string()), ("profile", pa.list_(pa.float64()))])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,7 @@ def pack_documents(
         first = TaskContext.get().partitionId() << 40
         documents = (
             Piece(number, len(ids) // ID_BYTES, 0, ids)
-            for numbers, texts in text_batches(batches)
+            for numbers, texts in text_batches(batches, remembers=True)
             for number, text in zip(numbers.to_pylist(), texts.to_pylist())
             for ids in [memoryview(encode(text or "") + end)]
         )

@@ -23,7 +23,8 @@ from parcelkit.llm.tables import read_documents, record_batch, stored, text_batc
 
 TOP = 10
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 16_384
+#: Terms of documents that one shard holds on average; bounds the memory of a task.
+SHARD_POSTINGS = 1_500_000
 #: Queries that one task answers from a shard on average; bounds its memory.
 QUERY_BLOCK = 16_384
 BLOCK_DOCUMENTS = 64
@@ -115,13 +116,13 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_column: str =
     Rows with a null id are left out; of documents and queries with equal ids each row counts.
     """
     indexed = stored(count_terms(docs, id_column, text_column).where("id is not null"))
-    total, mean = indexed.agg(F.count("*"), F.avg("length")).first()
+    total, mean, postings = indexed.agg(F.count("*"), F.avg("length"), F.sum(F.size("terms"))).first()
     frequency = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     asked = count_terms(queries, id_column, text_column).where("id is not null").withColumn("row", F.monotonically_increasing_id())
     asked = asked.select("row", "id", F.explode("terms").alias("term"))
     weight = F.log1p((total - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     weighted = asked.join(frequency, "term").groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
-    shards = max(1, -(-total // SHARD_DOCUMENTS))
+    shards = max(1, -(-(postings or 0) // SHARD_POSTINGS))
     sent = stored(weighted.select("row", F.col("id").alias("query_id"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
     blocks = max(1, -(-sent.count() // QUERY_BLOCK))
     sent = sent.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).drop("row")

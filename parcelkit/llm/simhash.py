@@ -132,10 +132,11 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: in
 
     Returns one row per input row: the id, `fingerprint` (signed 64-bit integer) and `component_id`,
     the lowest id in its group. Texts without words share the fingerprint zero and so a group. Equal
-    fingerprints are searched once, and each task passes on one link per document it ties.
+    fingerprints are searched once, and each task passes on one link per document it ties. A row with a
+    null id belongs to no group: its component is null.
     """
     prints = checkpointed(fingerprints(docs, shingle_words, id_column, text_column))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    distinct = stored(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")))
     placed = distinct.select("id", "fingerprint", F.explode(grid_cells(max_bits)).alias("at")).select("id", "fingerprint", "at.*")
     blocks = in_tiles(placed, ["group", "cell"], "fingerprint").drop("own_tile")
     cell = ["group", "cell", "tile", "other_tile"]
@@ -155,7 +156,8 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: in
     links = blocks.repartition(*cell).sortWithinPartitions(*cell, "visits").mapInArrow(link, "id long, other long")
     groups = components(links)
     known = stored(distinct.join(groups, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id")))
-    return prints.join(known, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    component = F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(known, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", component)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

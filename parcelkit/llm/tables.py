@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The first two columns of each batch, in slices of bounded size (one text at least)."""
+#: Called to free what a worker remembers from earlier tasks.
+MEMORIES: list[Callable[[], None]] = []
+
+
+def free_memories() -> None:
+    """Workers are used again for other jobs, and what made one job fast only fills the memory of the next."""
+    for free in MEMORIES:
+        free()
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], remembers: bool = False) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The first two columns of each batch, in slices of bounded size (one text at least). Only tasks that use
+    what earlier ones have remembered let the worker keep it."""
+    if not remembers:
+        free_memories()
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
         start = 0

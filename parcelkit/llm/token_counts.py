@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm.tables import read_documents, text_batches
+from parcelkit.llm.tables import MEMORIES, read_documents, text_batches
 from parcelkit.llm.vocabulary import Memo, Vocabulary, load_vocabulary
 
 #: Documents above this many tokens do not fit one context window.
@@ -59,7 +59,7 @@ def count_word(vocabulary: Vocabulary, word: str) -> int:
     return count
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def text_counter(path: str) -> Callable[[str], int]:
     vocabulary = load_vocabulary(path)
     words = Memo(lambda word: 1 if isinstance(word, int) else count_word(vocabulary, word))
@@ -67,6 +67,9 @@ def text_counter(path: str) -> Callable[[str], int]:
     return lambda text: sum(chunks(text))
 
 
+MEMORIES += [text_counter.cache_clear]
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Count the tokens of every text.
 
@@ -77,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_in = text_counter(tokenizer)
-        for ids, texts in text_batches(batches):
+        for ids, texts in text_batches(batches, remembers=True):
             counts = [tokens_in(text or "") for text in texts.to_pylist()]
             size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
             yield pa.record_batch([ids, size, pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])

@@ -24,8 +24,8 @@ from parcelkit.llm.tables import read_documents, record_batch, shared_folder, te
 from parcelkit.llm.vocabulary import library_ids
 
 #: Ids of a block at most, and blocks that a worker codes side by side.
-BLOCK_IDS = 8192
-BLOCKS_AT_ONCE = 1024
+BLOCK_IDS = 1024
+BLOCKS_AT_ONCE = 2048
 HEADER = struct.Struct("<II")
 
 ROW = pa.schema(
@@ -93,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         shard = TaskContext.get().partitionId()
         documents = (
             (number, np.frombuffer(encode(text or "") + end, "<u4"))
-            for numbers, texts in text_batches(batches)
+            for numbers, texts in text_batches(batches, remembers=True)
             for number, text in zip(numbers.to_pylist(), texts.to_pylist())
         )
         start, waiting, blocks = 0, [], []

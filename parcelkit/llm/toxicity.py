@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm.tables import read_documents, record_batch, text_batches
+from parcelkit.llm.tables import free_memories, read_documents, record_batch, sampled, text_batches
 
 #: Labelled documents to learn from at most; one task reads them.
 SAMPLE_ROWS = 10_000
@@ -87,13 +87,16 @@ def learn_lexicon(documents: Iterable[tuple[str, int]]) -> Lexicon:
     """Find terms that surely stand in toxic documents more often than not.
 
     Copies of a document would make its rare words look telling, so of documents that share the
-    lowest hash of their word pairs only one counts.
+    lowest hash of their word pairs only one counts: the one whose words come first in the alphabet, so that
+    the order of the documents does not matter.
     """
     seen: dict[tuple[int, int], list[str]] = {}
+    known: dict[str, str] = {}  # each word is held once, however many documents have it
     for text, toxic in documents:
-        words = fold(text or "").split()
+        words = [known.setdefault(word, word) for word in fold(text or "").split()]
         lowest = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=0)
-        seen.setdefault((lowest, toxic), words)
+        seen[lowest, toxic] = min(words, seen.get((lowest, toxic), words))
+    seen = dict(sorted(seen.items()))
     counts: defaultdict[str, list[int]] = defaultdict(lambda: [0, 0])
     for (_, toxic), words in seen.items():
         distinct = set(words)
@@ -164,11 +167,12 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sampled(labels, "doc_id", share)
     texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((text, toxic) for batch in batches for text, toxic in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+        free_memories()
+        rows = ((text.as_py(), toxic.as_py()) for batch in batches for text, toxic in zip(batch[0], batch[1]))
         learned = learn_lexicon(rows)
         terms = [*learned.weights.items(), *((phrase, 0.0) for phrase in learned.exceptions)]
         yield pa.record_batch([pa.array([t for t, _ in terms], pa.string()), pa.array([w for _, w in terms], pa.float64())], ["term", "weight"])

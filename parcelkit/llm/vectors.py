@@ -61,13 +61,13 @@ def similar_vectors(
 
     Returns one row per input row: the id, `n_links` (other rows linked directly) and `component_id`
     (lowest id reachable, itself included). Vectors that are null, empty or zero or have a null or
-    non-finite component link with nothing; vectors of different lengths never link. Copies of a
+    non-finite component link with nothing, nor do rows with a null id; vectors of different lengths never link. Copies of a
     vector are compared once, weighted by their number. A large group is compared tile by tile.
     """
     vector = F.col(vector_column).cast("array<double>")
     given = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), F.col(group_column).alias("group"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = given.where(F.col("group").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    usable = given.where(F.col("id").isNotNull() & F.col("group").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     keys = ["group", "vector"]
     distinct = stored(usable.groupBy(*keys).agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     sized = distinct.withColumn("size", F.size("vector"))
@@ -92,7 +92,7 @@ def similar_vectors(
     groups = components(found.select("id", "other"))
     known = distinct.join(counts, "id").join(groups, "id", "left")
     known = stored(known.select(*keys, (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")))
-    every = given.join(known, keys, "left")
+    every = given.join(known, [*(given[key] == known[key] for key in keys), given["id"].isNotNull()], "left")
     return every.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 

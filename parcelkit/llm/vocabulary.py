@@ -16,6 +16,8 @@ from typing import Any
 import regex
 from tokenizers import Tokenizer
 
+from parcelkit.llm.tables import MEMORIES
+
 #: Chunks or words remembered per worker before a memory starts anew, about 100 MB.
 MEMORY_SIZE = 500_000
 
@@ -118,12 +120,12 @@ class Vocabulary:
         return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def library_ids(path: str) -> Callable[[str], bytes]:
     """A function that encodes a text with the tokenizers library, without special tokens
     around it, into consecutive little-endian 32-bit integers."""
@@ -136,3 +138,6 @@ def library_ids(path: str) -> Callable[[str], bytes]:
     words = Memo(encode_word)
     chunks = vocabulary.remember(lambda pieces: b"".join(map(words.__getitem__, pieces)))
     return lambda text: b"".join(chunks(text))
+
+
+MEMORIES += [load_vocabulary.cache_clear, library_ids.cache_clear]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcelkit.llm.language import document_languages, identify, learn_prototypes, profiles
+from parcelkit.llm.tables import sampled
 from parcelkit.llm.toxicity import Lexicon, document_toxicity, learn_lexicon, score_documents, train_lexicon
 
 #: Made up for these tests.
@@ -70,3 +71,16 @@ def test_toxicity_of_odd_rows(spark):
     assert score_documents(odd(spark).limit(0), Lexicon()).count() == 0
     labels = spark.createDataFrame([(1, 1), (None, 1), (4, None)], "doc_id long, toxic int")
     assert not any(r.toxic for r in score_documents(odd(spark), train_lexicon(odd(spark), labels)).collect())
+
+
+def test_the_order_of_documents_does_not_change_the_lexicon():
+    """Made-up sentences, many of which share their lowest word pair."""
+    sentences = [(f"a b {'nastig' if i % 2 else 'kind'} word{i % 50} rest{i}", i % 2) for i in range(300)]
+    one, other = learn_lexicon(sentences), learn_lexicon(sentences[::-1])
+    assert (one.weights, one.exceptions, one.slope, one.middle) == (other.weights, other.exceptions, other.slope, other.middle)
+
+
+def test_the_smallest_share_of_a_table_still_selects_rows(spark):
+    rows = spark.range(20_000_000)
+    assert 1 <= sampled(rows, "id", 5e-7).count() <= 40
+    assert sampled(rows, "id", 1.0).count() == 20_000_000

@@ -95,3 +95,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, tile_rows):
     assert [found[i].n_links for i in range(len(vectors))] == counts.tolist()
     assert [found[i].component_id for i in range(len(vectors))] == reachable(len(vectors), pairs)
     assert similar_vectors(rows.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_join_no_group(spark):
+    """Made-up rows: equal texts and vectors, one of them without an id."""
+    docs = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (9, "a b c d e"), (None, "f g h i j")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id) for r in near_duplicates(docs).collect() if r.doc_id) == [(7, 7), (9, 7)]
+    assert [r.component_id for r in near_duplicates(docs).where("doc_id is null").collect()] == [None, None]
+    rows = spark.createDataFrame([(None, [1.0, 2.0], 1), (7, [1.0, 2.0], 1), (9, [1.0, 2.1], 1)], "vec_id long, embedding array<double>, label int")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in similar_vectors(rows).collect()} == {(None, 0, None), (7, 1, 7), (9, 1, 7)}

@@ -60,3 +60,15 @@ def test_sequences_hold_the_tokens_of_every_document(spark, tiny_dir):
     for number, text in enumerate(texts):
         ids = b"".join(r.ids for r in pieces if r.doc_id == number)
         assert np.frombuffer(ids, "<u4").tolist() == encode(text or "", add_special_tokens=False).ids + [0]
+
+
+def test_the_whole_pipeline(spark, tiny_dir):
+    packed = corpus_pipeline.run(spark, tiny_dir)
+    pieces = packed.select("doc_id", "start", "length", "sequence_id", "offset").collect()
+    given = {r.doc_id for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id").collect()}
+    assert 0.6 * len(given) < len({r.doc_id for r in pieces}) <= len(given)
+    ends = {}
+    for piece in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+        assert piece.offset == ends.get(piece.sequence_id, 0)
+        ends[piece.sequence_id] = piece.offset + piece.length
+    assert max(ends.values()) <= 1024

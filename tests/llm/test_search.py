@@ -38,7 +38,7 @@ def same(found, expected, top):
 
 def test_top_documents_equal_brute_force(spark, monkeypatch):
     """Made-up texts with common and rare words, copies and odd rows, in many shards and blocks."""
-    monkeypatch.setattr(module, "SHARD_DOCUMENTS", 90)
+    monkeypatch.setattr(module, "SHARD_POSTINGS", 900)
     rng = np.random.default_rng(2)
     texts = [None, "", "!!", "solo", "a " * 5000] + [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, int(rng.integers(1, 80))) if x < 3000) for _ in range(400)]
     docs = dict(enumerate(texts + texts[50:60]))
