@@ -3,6 +3,8 @@
 Every stage takes the documents that the one before it has kept and decides about all of them. The
 stages are run one after the other with their results written to the shared folder, so that no stage
 repeats earlier work and a lost machine costs the current stage only.
+
+`doc_id` names a document: rows without one are dropped by the first stage.
 """
 
 from __future__ import annotations
@@ -44,7 +46,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     Documents of which nothing but white space is left are dropped."""
     kept = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept"))
     rest = docs.join(kept, "doc_id").where(F.length(F.trim("kept")) > 0)
-    return rest.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}).select(*docs.columns)
+    new = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return rest.withColumns(new).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
