@@ -159,3 +159,15 @@ def with_polygon(df: DataFrame, text: str, parts_out: str = "parts", type_out: s
             .when(~F.col("_gok"), F.lit("wrong type")),
         )
     return out.drop("_gv", "_gt", "_gc", "_gvs", "_gok")
+
+
+def with_point_problem(df: DataFrame, text: str, problem_out: str) -> DataFrame:
+    """Add why a GeoJSON Point cannot be used (NULL when it can), parsing the text once per row."""
+    staged = df.withColumn("_gv", strict_json(text)).withColumn("_pt", F.try_variant_get("_gv", "$.coordinates", POINT_TYPE))
+    usable = (F.try_variant_get("_gv", "$.type", "string") == "Point") & (F.size("_pt") >= 2) & ~F.exists("_pt", lambda c: c.isNull())
+    problem = (
+        F.when(F.col(text).isNull() | (F.col("_gv").isNotNull() & F.is_variant_null("_gv")), F.lit("missing"))
+        .when(F.col("_gv").isNull(), F.lit("unparsable"))
+        .when(~F.coalesce(usable, F.lit(False)), F.lit("wrong type"))
+    )
+    return staged.withColumn(problem_out, problem).drop("_gv", "_pt")

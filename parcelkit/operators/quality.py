@@ -86,15 +86,17 @@ def parcels_without_property(shapes: DataFrame, records: DataFrame) -> DataFrame
 
 def invalid_geometry_report(shapes: DataFrame, records: DataFrame) -> DataFrame:
     """Parcel outlines and roll points whose geometry is missing or unusable."""
+    # The problem passes through a generator, so that no filter on it is moved below the exchange that spreads
+    # the input, where every text would be parsed again.
     parcels = geo.with_polygon(shapes, "geog", "_parts", problem_out="problem").select(
         F.lit("parcel_shapes").alias("table_name"),
         F.col("parcel_id").cast("string").alias("row_ref"),
-        "problem",
+        F.explode_outer(F.array("problem")).alias("problem"),
     )
-    points = records.select(
+    points = geo.with_point_problem(records.select("parcel_number", "geog"), "geog", "problem").select(
         F.lit("property_records").alias("table_name"),
         F.col("parcel_number").alias("row_ref"),
-        geo.geometry_problem("geog", ("Point",)).alias("problem"),
+        F.explode_outer(F.array("problem")).alias("problem"),
     )
     return parcels.where(F.col("problem").isNotNull()).unionByName(points.where(F.col("problem").isNotNull()))
 
