@@ -41,11 +41,6 @@ def is_unparsable(text: Column | str) -> Column:
     return t.isNotNull() & _variant(t).isNull()
 
 
-def geojson_type(text: Column | str) -> Column:
-    """The ``type`` member of a GeoJSON object, NULL when absent or unparsable."""
-    return F.try_variant_get(_variant(_col(text)), "$.type", "string")
-
-
 def _positions_ok(rings_of_positions: Column) -> Column:
     """True when every vertex has at least two numbers and none is NULL."""
     return ~F.exists(
@@ -78,22 +73,6 @@ def point_coordinates(text: Column | str) -> Column:
     return F.when(ok, pt)
 
 
-def geometry_problem(text: Column | str, allowed_types: tuple[str, ...]) -> Column:
-    """Why a geometry cannot be used: 'missing', 'unparsable', 'wrong type', or NULL when fine."""
-    t = _col(text)
-    if tuple(allowed_types) == POLYGON_TYPES:
-        usable = polygon_parts(t).isNotNull()
-    elif tuple(allowed_types) == ("Point",):
-        usable = point_coordinates(t).isNotNull()
-    else:
-        usable = geojson_type(t).isin(*allowed_types)
-    return (
-        F.when(is_missing(t), F.lit("missing"))
-        .when(is_unparsable(t), F.lit("unparsable"))
-        .when(~usable, F.lit("wrong type"))
-    )
-
-
 def geojson_or_null(text: Column | str) -> Column:
     """The GeoJSON text itself when it is a JSON value other than null, else NULL."""
     t = _col(text)
