@@ -18,7 +18,7 @@ from parcelkit.functions import parsing as p
 from parcelkit.operators.common import join_null_safe
 from parcelkit.operators.current import latest_per_key, record_order
 from parcelkit.operators.quality import NOMINAL_SALE_LIMIT
-from parcelkit.operators.stats import exact_median
+from parcelkit.operators.stats import exact_median, fine_buckets
 
 
 def ratio_sales(records: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def ratio_study(records: DataFrame) -> DataFrame:
     """Per category: sales, median_ratio, cod, prd."""
     sales = ratio_sales(records)
     med = exact_median(sales, ["category"], "ratio", "median_ratio",
-                       bucket=F.floor(F.col("ratio") * 1000).cast("bigint"), scale=None)
+                       bucket=fine_buckets("ratio"), scale=None)
     with_med = join_null_safe(sales, med, ["category"])
     return with_med.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("sales"),

@@ -13,51 +13,50 @@ DECILES = [round(i / 10, 1) for i in range(1, 10)]
 SKETCH_ACCURACY = 10000
 
 
+def fine_buckets(value: str) -> list[Column]:
+    """Ever finer buckets of a DOUBLE: a bucket holds at most ten thousand of the next ones, and one of the
+    last some fifty thousand different values near 1, as a DOUBLE has no more digits."""
+    return [F.floor(F.col(value) * scale).cast("decimal(38,0)") for scale in (1e3, 1e7, 1e11)]
+
+
 def order_statistics(df: DataFrame, keys: list[str], value: str, ranks: dict[str, Column],
-                     bucket: Column) -> DataFrame:
+                     buckets: list[Column]) -> DataFrame:
     """Values at given 1-based ranks of ``value`` within each group, exactly.
 
     ``ranks`` maps an output name to an expression of ``_n`` (the group's count of
-    non-NULL values). ``bucket`` is a coarse, order-preserving function of the value.
-
-    Two levels keep every task bounded without sorting whole groups:
-    1. distinct values are counted per group (partial aggregation), and a
-       histogram of coarse buckets gives cumulative counts per group;
-    2. only the buckets holding a wanted rank are opened, and their distinct
-       values are ranked. With money in cents and 10,000-wide buckets a bucket
-       holds at most a million distinct values, whatever the table size.
+    non-NULL values). ``buckets`` are order-preserving functions of the value, from coarse to fine.
+
+    No task sorts a whole group: distinct values are counted per group (partial
+    aggregation), and from one kind of bucket to the next only the bucket that holds a
+    wanted rank is opened. With money in cents and 10,000-wide buckets a bucket
+    holds at most a million distinct values, whatever the table size.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), bucket.alias("_b"))
-    distinct = vals.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    buckets = distinct.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("_n", F.sum("_bc").over(by_group)).withColumn("_cum", F.sum("_bc").over(running))
-    wanted = buckets.select(
-        *keys, "_b", "_cum", "_bc",
-        F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), r.alias("_rank")) for name, r in ranks.items()])).alias("_t"),
-        "_n",
-    ).select(*keys, "_b", "_cum", "_bc", "_t._name", "_t._rank", "_n")
-    wanted = wanted.where((F.col("_cum") - F.col("_bc") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-    wanted = wanted.select(*keys, "_b", "_name", (F.col("_rank") - (F.col("_cum") - F.col("_bc"))).alias("_offset"))
-    opened = wanted.select(*keys, "_b").distinct()
-    cand = join_null_safe(distinct, opened, keys + ["_b"], "left_semi")
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_cum2", F.sum("_c").over(in_bucket))
-    picked = join_null_safe(cand, wanted, keys + ["_b"]).where(
-        (F.col("_cum2") - F.col("_c") < F.col("_offset")) & (F.col("_offset") <= F.col("_cum2"))
-    ).select(*keys, "_name", "_v")
-    return picked.groupBy(*keys).pivot("_name", list(ranks)).agg(F.first("_v"))
+    levels = [f"_b{i}" for i in range(len(buckets))]
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), *[b.alias(name) for b, name in zip(buckets, levels)])
+    distinct = vals.groupBy(*keys, *levels, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    asked = F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), r.alias("_rank")) for name, r in ranks.items()]))
+    wanted = distinct.groupBy(*keys).agg(F.sum("_c").alias("_n")).select(*keys, asked.alias("_t")).select(*keys, "_t.*")
+    opened = list(keys)
+    for level in [*levels, "_v"]:
+        inside = distinct if opened == keys else join_null_safe(distinct, wanted.select(*opened).distinct(), opened, "left_semi")
+        counts = inside.groupBy(*opened, level).agg(F.sum("_c").alias("_c"))
+        running = Window.partitionBy(*opened).orderBy(level).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counts = counts.withColumn("_cum", F.sum("_c").over(running))
+        before = F.col("_cum") - F.col("_c")
+        found = join_null_safe(counts, wanted, opened).where((before < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
+        wanted = found.select(*opened, level, "_name", (F.col("_rank") - before).alias("_rank"))
+        opened.append(level)
+    return wanted.groupBy(*keys).pivot("_name", list(ranks)).agg(F.first("_v"))
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str, lower_middle: bool = False,
-                 bucket: Column | None = None, scale: int | None = 2) -> DataFrame:
+                 bucket: Column | list[Column] | None = None, scale: int | None = 2) -> DataFrame:
     """Median of non-NULL ``value`` per group: the middle value, or the mean of the
     two middle values (rounded half up to ``scale`` places) unless ``lower_middle``."""
     n = F.col("_n")
     lo = F.floor((n + 1) / 2).cast("bigint")
     hi = (F.floor(n / 2) + 1).cast("bigint")
-    b = bucket if bucket is not None else lower_bound(F.col(value), BIN_WIDTH)
+    b = bucket if isinstance(bucket, list) else [lower_bound(F.col(value), BIN_WIDTH) if bucket is None else bucket]
     if lower_middle:
         stats = order_statistics(df, keys, value, {"lo": lo}, b)
         return stats.select(*keys, F.col("lo").alias(out))
