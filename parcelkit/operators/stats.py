@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelkit.functions.bins import BIN_WIDTH, lower_bound
 from parcelkit.operators.common import join_null_safe
+from parcelkit.session import checkpoint_dir
 
 DECILES = [round(i / 10, 1) for i in range(1, 10)]
 # Relative rank accuracy of the quantile sketches (1 / accuracy).
@@ -14,9 +15,9 @@ SKETCH_ACCURACY = 10000
 
 
 def fine_buckets(value: str) -> list[Column]:
-    """Ever finer buckets of a DOUBLE: a bucket holds at most ten thousand of the next ones, and one of the
-    last some fifty thousand different values near 1, as a DOUBLE has no more digits."""
-    return [F.floor(F.col(value) * scale).cast("decimal(38,0)") for scale in (1e3, 1e7, 1e11)]
+    """Coarse and fine buckets of a DOUBLE. A fine one holds at most some millions of different values near 1,
+    however large the table, as a DOUBLE has no more digits; a coarse one holds a million fine ones."""
+    return [F.floor(F.col(value) * scale).cast("decimal(38,0)") for scale in (1e3, 1e9)]
 
 
 def order_statistics(df: DataFrame, keys: list[str], value: str, ranks: dict[str, Column],
@@ -34,6 +35,10 @@ def order_statistics(df: DataFrame, keys: list[str], value: str, ranks: dict[str
     levels = [f"_b{i}" for i in range(len(buckets))]
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), *[b.alias(name) for b, name in zip(buckets, levels)])
     distinct = vals.groupBy(*keys, *levels, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if len(levels) > 1:
+        # Read once per level: without this, what the values come from would be computed as often.
+        checkpoint_dir(df.sparkSession)
+        distinct = distinct.checkpoint()
     asked = F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), r.alias("_rank")) for name, r in ranks.items()]))
     wanted = distinct.groupBy(*keys).agg(F.sum("_c").alias("_n")).select(*keys, asked.alias("_t")).select(*keys, "_t.*")
     opened = list(keys)
@@ -46,6 +51,8 @@ def order_statistics(df: DataFrame, keys: list[str], value: str, ranks: dict[str
         found = join_null_safe(counts, wanted, opened).where((before < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
         wanted = found.select(*opened, level, "_name", (F.col("_rank") - before).alias("_rank"))
         opened.append(level)
+        if len(levels) > 1:
+            wanted = wanted.checkpoint()  # a few rows per group, which the next level reads twice
     return wanted.groupBy(*keys).pivot("_name", list(ranks)).agg(F.first("_v"))
 
 
