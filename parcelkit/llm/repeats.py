@@ -5,20 +5,22 @@ cut into stretches by what it says, not by position: each window of 100 bytes be
 string inside it with the lowest hash, so equal windows belong to equal strings wherever they stand.
 Only stretches whose string occurs again can hold repeats, and of equal stretches all but the first
 are repeats as a whole. The distinct ones are sorted as suffix arrays, key by key. Where very many
-stretches share a key, as when documents open alike and then differ, their windows are compared one by
-one instead, so that no task holds them all.
+stretches share a key, as when documents open alike and then differ, they are cut into pieces whose
+windows share a longer string, and dealt anew by it. Few of these still meet others, so no task holds
+them all and little is compared twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from parcelkit.llm.suffix_array import repeated_windows
 from parcelkit.llm.tables import checkpointed, read_documents, record_batch, stored, text_batches
@@ -31,6 +33,11 @@ PART_BYTES = 1 << 22
 SORT_BYTES = 1 << 20
 #: Bytes of the distinct stretches of one key, up to which they are sorted together.
 KEY_BYTES = 1 << 18
+#: Windows that a piece of a crowded key's stretches has at most, from step to step. In the last step the
+#: windows of a key are equal, so nothing is left to compare.
+PIECE_WINDOWS = (27, 9, 3, 1)
+#: Pieces that a task hands on at once.
+PIECE_ROWS = 1 << 14
 
 SPAN = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -127,7 +134,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # The outer transform has one element: it encodes a text once for all of its stretches.
     pieces = F.flatten(F.transform(F.array(F.encode("text", "utf-8")), lambda data: F.transform("wanted", lambda w: stretch(data, w))))
     distinct = stored(docs.join(wanted, "id").select("id", F.explode(pieces).alias("piece")).select("id", "piece.*"))
-    crowded = stored(distinct.groupBy("key").agg(F.sum(F.length("data")).alias("size")).where(F.col("size") > KEY_BYTES).select("key"))
+    return whole.union(spans_of_distinct(distinct))
+
+
+def sorted_spans(pieces: DataFrame) -> DataFrame:
+    """Spans of the windows that also stand earlier under the same key, by sorting the suffixes of all
+    pieces of a key. Pieces have the columns key, id, start and data."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
@@ -151,24 +163,93 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 spans.append((number, start + int(run[0]), start + int(run[-1]) + WINDOW_BYTES))
         return record_batch(spans, SPAN)
 
-    few = distinct.join(crowded, "key", "left_anti")
-    sorted_spans = few.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "id long, start long, end long")
-    return whole.union(sorted_spans).union(spans_by_window(distinct.join(crowded, "key", "left_semi")))
-
-
-def spans_by_window(pieces: DataFrame) -> DataFrame:
-    """Spans of the windows that also stand earlier, from the columns key, id, start and data of
-    stretches. The work grows with the number of windows, however many stretches share a key."""
-    placed = pieces.select("key", "id", "start", "data", F.explode(F.sequence(F.lit(0), F.length("data") - WINDOW_BYTES)).alias("place"))
-    digest = F.xxhash64(F.substring("data", F.col("place") + 1, F.lit(WINDOW_BYTES)))
-    windows = placed.select("key", digest.alias("digest"), "id", (F.col("start") + F.col("place")).alias("start"))
-    same = ["key", "digest"]
-    firsts = windows.groupBy(*same).agg(F.count("*").alias("times"), F.min(F.struct("id", "start")).alias("first")).where("times > 1")
-    repeated = windows.join(firsts, same).where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    # Consecutive windows keep the same distance to their rank.
-    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("start"))
-    runs = repeated.select("id", "start", (F.col("start") - rank).alias("run")).groupBy("id", "run")
-    return runs.agg(F.min("start").alias("start"), (F.max("start") + WINDOW_BYTES).alias("end")).drop("run")
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "id long, start long, end long")
+
+
+def spans_of_distinct(distinct: DataFrame) -> DataFrame:
+    """Spans of the repeated windows of distinct stretches (key, id, start and data). Those of crowded
+    keys are cut into ever smaller pieces, until few enough share a key to be sorted."""
+    spans, smaller = [], []
+    for size in PIECE_WINDOWS:
+        sizes = distinct.groupBy("key").agg(F.sum(F.length("data")).alias("size")).where(F.col("size") > KEY_BYTES)
+        crowded = stored(sizes.select("key"))
+        if crowded.isEmpty():
+            break
+        spans.append(sorted_spans(distinct.join(crowded, "key", "left_anti")))
+        parts = stored(in_pieces(distinct.join(crowded, "key", "left_semi"), size))
+        same = ["key", "digest"]
+        first = F.min(F.struct("id", "start", "data")).alias("first")
+        firsts = stored(parts.where("key IS NOT NULL").groupBy(*same).agg(F.count("*").alias("times"), first))
+        # A piece without a key repeats one of the same stretch.
+        smaller.append(parts.where("key IS NULL").select("id", "start", "end"))
+        copied = firsts.where("times > 1").select(*same, F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+        smaller.append(parts.join(copied, same).where("NOT (id <=> first_id AND start = first_start)").select("id", "start", "end"))
+        again = firsts.groupBy("key").agg(F.count("*").alias("different")).where("different > 1").select("key")
+        distinct = stored(firsts.join(again, "key", "left_semi").select("key", "first.*"))
+    spans.append(sorted_spans(distinct))
+    if smaller:
+        spans.append(merged(reduce(DataFrame.union, smaller)))
+    return reduce(DataFrame.union, spans)
+
+
+def pieces_of(data: bytes, size: int) -> Iterator[tuple[int, int, int]]:
+    """Cut a stretch into pieces of up to `size` windows that equal windows agree on: (key, first window,
+    windows). Where the string with the lowest hash stands in a window decides its piece, and what all
+    windows of such a piece have in common is its key."""
+    hashes = anchor_hashes(np.frombuffer(data, np.uint8))
+    windows = np.arange(len(data) - WINDOW_BYTES + 1)
+    anchors = np.flatnonzero(hashes == hashes.min())
+    anchor = anchors[np.searchsorted(anchors, windows)]
+    part = (anchor - windows) // size
+    starts = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])]))
+    nearest = part[starts] * size
+    farthest = np.minimum(nearest + size - 1, WINDOW_BYTES - ANCHOR_BYTES)
+    common = zip((anchor[starts] - nearest).tolist(), (anchor[starts] - farthest + WINDOW_BYTES).tolist(), part[starts].tolist())
+    keys = (xxh3_64_intdigest(data[a:b], seed=number) for a, b, number in common)
+    yield from zip(keys, starts.tolist(), np.diff(np.append(starts, len(windows))).tolist())
+
+
+def in_pieces(stretches: DataFrame, size: int) -> DataFrame:
+    """The pieces of stretches: key, digest, id, start, end and data. Those that stand earlier in their own
+    stretch are given as spans without key and data, so text that repeats itself stays small."""
+    schema = pa.schema([("key", pa.int64()), ("digest", pa.int64()), *SPAN, ("data", pa.binary())])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in batches:
+            for number, start, data in zip(*(batch[name].to_pylist() for name in ("id", "start", "data"))):
+                seen, repeated = set(), []
+                for key, first, windows in pieces_of(data, size):
+                    end = first + windows + WINDOW_BYTES - 1
+                    digest = xxh3_64_intdigest(data[first:end])
+                    if (key, digest) not in seen:
+                        seen.add((key, digest))
+                        found.append((signed(key), signed(digest), number, start + first, start + end, data[first:end]))
+                    elif repeated and first <= repeated[-1][1]:
+                        repeated[-1][1] = end
+                    else:
+                        repeated.append([first, end])
+                    if len(found) >= PIECE_ROWS:
+                        yield record_batch(found, schema)
+                        found = []
+                found += [(None, None, number, start + first, start + end, None) for first, end in repeated]
+        yield record_batch(found, schema)
+
+    return stretches.select("id", "start", "data").mapInArrow(split, "key long, digest long, id long, start long, end long, data binary")
+
+
+def signed(number: int) -> int:
+    """An unsigned 64-bit number as the signed one of the same bits."""
+    return number - (1 << 64) if number >> 63 else number
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """Spans (id, start, end) with those that touch or overlap joined."""
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
+    runs = apart.withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_characters: bool = False) -> DataFrame:

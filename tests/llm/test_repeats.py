@@ -61,6 +61,25 @@ def made_up_texts():
     return dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("size", [27, 9, 3, 1])
+def test_equal_windows_lie_in_pieces_of_equal_keys(size):
+    """Made-up stretches around one string, and text that repeats itself."""
+    rng = np.random.default_rng(5)
+    shared = bytes(rng.integers(97, 123, 120, np.uint8))
+    keys = {}
+    for data in (b"x" * 300, b"xyz" * 80, *(bytes(rng.integers(97, 99, 40, np.uint8)) + shared + b"end" for _ in range(4))):
+        # Only windows with the same lowest string are cut together.
+        for _, _, starts, windows, _ in repeats.stretches(data):
+            for a, n in zip(starts.tolist(), windows.tolist()):
+                stretch = data[a : a + n + 99]
+                found = list(repeats.pieces_of(stretch, size))
+                assert [first for _, first, _ in found] == np.cumsum([0] + [count for *_, count in found])[:-1].tolist()
+                assert sum(count for *_, count in found) == n and all(count <= size for *_, count in found)
+                for key, first, count in found:
+                    for place in range(first, first + count):
+                        assert keys.setdefault(stretch[place : place + 100], key) == key
+
+
 @pytest.mark.parametrize("key_bytes", [0, 400, 1 << 18])
 def test_repeats_are_removed_to_the_byte(spark, monkeypatch, key_bytes):
     monkeypatch.setattr(repeats, "KEY_BYTES", key_bytes)
