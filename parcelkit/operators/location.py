@@ -18,7 +18,7 @@ from parcelkit.sources.tables import ROLL_COLUMNS
 COARSEST, FINEST = -9, 12
 
 
-def _edges(ring: Column, test) -> Column:
+def ring_edges(ring: Column, test) -> Column:
     """An array of ``test(x0, y0, x1, y1)`` for the edges of a ring, closed if it is not."""
     ends = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
     return F.zip_with(ring, ends, lambda a, b: test(a[0], a[1], b[0], b[1]))
@@ -31,7 +31,7 @@ def on_ring(ring: Column, x: Column, y: Column) -> Column:
         within = x.between(F.least(x0, x1), F.greatest(x0, x1)) & y.between(F.least(y0, y1), F.greatest(y0, y1))
         return within & ((x1 - x0) * (y - y0) == (y1 - y0) * (x - x0))
 
-    return F.exists(_edges(ring, touches), lambda hit: hit)
+    return F.exists(ring_edges(ring, touches), lambda hit: hit)
 
 
 def inside_ring(ring: Column, x: Column, y: Column) -> Column:
@@ -40,7 +40,7 @@ def inside_ring(ring: Column, x: Column, y: Column) -> Column:
     def crosses(x0, y0, x1, y1):
         return ((y0 > y) != (y1 > y)) & (x < (x1 - x0) * F.try_divide(y - y0, y1 - y0) + x0)
 
-    return F.size(F.filter(_edges(ring, crosses), lambda hit: hit)) % 2 == 1
+    return F.size(F.filter(ring_edges(ring, crosses), lambda hit: hit)) % 2 == 1
 
 
 def contains(parts: Column, x: Column, y: Column) -> Column:
@@ -55,7 +55,7 @@ def contains(parts: Column, x: Column, y: Column) -> Column:
     return F.exists(parts, in_part)
 
 
-def _cell(value: Column, grid: Column) -> Column:
+def cell(value: Column, grid: Column) -> Column:
     """The cell of a coordinate. Values that are no degrees count as the grid's edge."""
     value = F.greatest(F.lit(-512.0), F.least(F.lit(512.0), value))
     return F.floor(value * F.pow(F.lit(2.0), grid)).cast("bigint")
@@ -68,14 +68,14 @@ def match_by_location(records: DataFrame, shapes: DataFrame) -> DataFrame:
     unmatched = current.join(shapes.select(F.col("brt_id").alias("parcel_number")), "parcel_number", "left_anti")
     points = unmatched.select(F.col("parcel_number").alias("property_id"), geo.point_coordinates("point_text").alias("point")).where("point IS NOT NULL")
     points = points.select("property_id", F.col("point")[0].alias("x"), F.col("point")[1].alias("y"), F.explode(F.sequence(F.lit(COARSEST), F.lit(FINEST))).alias("grid"))
-    points = points.select("*", _cell(F.col("x"), F.col("grid")).alias("column"), _cell(F.col("y"), F.col("grid")).alias("row"))
+    points = points.select("*", cell(F.col("x"), F.col("grid")).alias("column"), cell(F.col("y"), F.col("grid")).alias("row"))
 
     outlines = geo.with_polygon(shapes, "geog").select("parcel_id", "brt_id", "address", "parts", geo.bounding_box("parts").alias("box")).where("parts IS NOT NULL")
     side = F.greatest(F.expr("box.max_lon - box.min_lon"), F.expr("box.max_lat - box.min_lat"))
     grid = F.when(side > 0, F.floor(-F.log2(side))).otherwise(FINEST)
     outlines = outlines.withColumn("grid", F.greatest(F.lit(COARSEST), F.least(F.lit(FINEST), grid)).cast("int"))
     for name, axis in (("column", "lon"), ("row", "lat")):
-        first, last = (_cell(F.col(f"box.{end}_{axis}"), F.col("grid")) for end in ("min", "max"))
+        first, last = (cell(F.col(f"box.{end}_{axis}"), F.col("grid")) for end in ("min", "max"))
         outlines = outlines.withColumn(name, F.explode(F.sequence(first, last)))
 
     near = points.join(outlines, ["grid", "column", "row"])

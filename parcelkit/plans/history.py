@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.functions import parsing as p
-from parcelkit.operators import current
+from parcelkit.operators import current, lineage
 from parcelkit.operators import history as ops
 from parcelkit.operators.maptable import latest_year_value
 from parcelkit.plans import inputs, sqltext
+from parcelkit.session import checkpoint_dir
 from parcelkit.sources.tables import ROLL_COLUMNS
 
 # Address text the history widget searches for when none is given.
@@ -71,6 +72,15 @@ def property_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.change_log(inputs.records(spark, data_dir))
 
 
+def parcel_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earlier parcels each of today's parcels took its ground from, so that value histories can be
+    followed through lot splits and mergers."""
+    checkpoint_dir(spark)
+    tables_of_shapes = inputs.current_parcels(spark, data_dir), inputs.shapes(spark, data_dir)
+    current, earlier = (lineage.measured_outlines(shapes).checkpoint() for shapes in tables_of_shapes)
+    return lineage.parcel_lineage(current, earlier)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TAX_YEAR_ASSESSMENTS_SQL = f"""
