@@ -4,6 +4,10 @@ Every shard keeps, for each term, its postings and the highest contribution in e
 The sum of these maxima bounds the score of any document in a block, so blocks are scored in the order of
 their bounds, and a query leaves a shard once no block left can reach its k-th best score. Document
 frequencies and lengths are those of the whole corpus, so results of shards merge exactly.
+
+Every shard has to answer every query. The queries are stored once, and each task reads them from there while
+it holds its shard: dealt out by a shuffle, they would be copied for every shard, and the shards for every
+block of queries, so that disk use grew with the square of the corpus.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,8 +31,8 @@ TOP = 10
 K1, B = 1.2, 0.75
 #: Terms of documents that one shard holds on average; bounds the memory of a task.
 SHARD_POSTINGS = 1_500_000
-#: Queries that one task answers from a shard on average; bounds its memory.
-QUERY_BLOCK = 16_384
+#: Queries that a task reads and answers at once; bounds its memory.
+QUERY_BLOCK = 1024
 BLOCK_DOCUMENTS = 64
 WORD = re.compile(r"\w+")
 
@@ -123,28 +129,27 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_column: str =
     weight = F.log1p((total - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     weighted = asked.join(frequency, "term").groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
     shards = max(1, -(-(postings or 0) // SHARD_POSTINGS))
-    sent = stored(weighted.select("row", F.col("id").alias("query_id"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
-    blocks = max(1, -(-sent.count() // QUERY_BLOCK))
-    sent = sent.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).drop("row")
-    sent = sent.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    asked_files = stored(weighted.select(F.col("id").alias("query_id"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))).inputFiles()
     dealt = indexed.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
-    def answer(documents: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(documents) or not len(asked):
-            return HIT.empty_table()
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = pa.Table.from_batches(batches)
         terms, counts = (documents[name].combine_chunks() for name in ("terms", "counts"))
         sizes = terms.value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(documents)), sizes)
         shard = Shard(documents["id"].to_numpy(), terms.flatten().to_numpy(), counts.flatten().to_numpy(), owners, documents["length"].to_numpy(), mean or 1.0)
-        hits = []
-        for batch in asked.to_batches():
-            for number, words, weights in zip(batch["query_id"].to_pylist(), batch["terms"], batch["weights"]):
-                found = shard.search(words.values.to_numpy(), weights.values.to_numpy(), top)
-                hits += [(number, document, score) for document, score in found]
-        return pa.Table.from_batches([record_batch(hits, HIT)])
-
-    hits = dealt.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInArrow(answer, "query_id long, id long, score double")
+        del documents, terms, counts, owners
+        for file in asked_files:
+            filesystem, name = pafs.FileSystem.from_uri(file)
+            with filesystem.open_input_file(name) as source:
+                for batch in pq.ParquetFile(source).iter_batches(QUERY_BLOCK):
+                    hits = []
+                    for number, words, weights in zip(batch["query_id"].to_pylist(), batch["terms"], batch["weights"]):
+                        found = shard.search(words.values.to_numpy(), weights.values.to_numpy(), top)
+                        hits += [(number, document, score) for document, score in found]
+                    yield record_batch(hits, HIT)
+
+    hits = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(answer, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
 

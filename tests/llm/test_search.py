@@ -63,6 +63,18 @@ def test_no_task_answers_all_queries(spark, monkeypatch):
     same(search(rows, rows, top=4).collect(), brute_force(docs, docs, 4), 4)
 
 
+def test_neither_queries_nor_shards_are_copied(spark, monkeypatch, capsys):
+    """Made-up texts in many shards: what is shuffled for the search are the documents, once each."""
+    monkeypatch.setattr(module, "SHARD_POSTINGS", 50)
+    monkeypatch.setattr(module, "QUERY_BLOCK", 30)
+    docs = {i: f"common w{i} w{i % 17}" for i in range(300)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = search(rows, rows, top=4)
+    same(found.collect(), brute_force(docs, docs, 4), 4)
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_every_fiftieth_document_finds_itself(spark, tiny_dir):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
     found = similar_documents(spark, tiny_dir).collect()
