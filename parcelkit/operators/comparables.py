@@ -58,18 +58,19 @@ def nearest_sales(places: DataFrame, sales: DataFrame, count: int) -> DataFrame:
     results = None
     for grid in GRIDS:
         columns = 1 << grid
-        column, row = _cell(grid, F.col("lon"), F.col("lat"))
-        stored = sales.select("category", "property_id", F.col("lon").alias("sale_lon"), F.col("lat").alias("sale_lat"),
-                              F.pmod(column, F.lit(columns)).alias("column"), row.alias("row"))
+        column, row = _cell(grid, F.col("lon"), F.col("lat")) if grid else (F.lit(0).cast("bigint"), F.lit(0).cast("bigint"))
+        cell = ["category", "column", "row"]
+        asking = waiting.withColumn("column", F.pmod(column, F.lit(columns))).withColumn("row", row)
+        # The sales, of which there are fewer, go to the cells around them. A place then meets all of them in its own
+        # cell, and what it meets is ranked where it was joined.
         around = F.array(*[F.lit(step) for step in ((-1, 0, 1) if grid else (0,))])
-        asking = waiting.withColumn("column", F.explode(F.transform(around, lambda step: F.pmod(column + step, F.lit(columns)))))
-        asking = asking.withColumn("row", F.explode(F.transform(around, lambda step: (row if grid else F.lit(0)) + step)))
-        if not grid:
-            stored = stored.withColumn("row", F.lit(0).cast("bigint"))
+        stored = sales.select("category", "property_id", F.col("lon").alias("sale_lon"), F.col("lat").alias("sale_lat"), column.alias("column"), row.alias("row"))
+        stored = stored.withColumn("column", F.explode(F.transform(around, lambda step: F.pmod(F.col("column") + step, F.lit(columns)))))
+        stored = stored.withColumn("row", F.explode(F.transform(around, lambda step: F.col("row") + step)))
         distance = F.round(great_circle(F.col("lon"), F.col("lat"), F.col("sale_lon"), F.col("sale_lat"))).cast("bigint")
-        near = asking.join(stored, ["category", "column", "row"]).select(*place, distance.alias("distance_m"), F.col("property_id").alias("sale_property_id"))
-        ranked = near.withColumn("_n", F.row_number().over(Window.partitionBy(*place).orderBy("distance_m", "sale_property_id"))).where(F.col("_n") <= count)
-        found = ranked.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("distance_m", "sale_property_id"))).alias("found"))
+        near = asking.join(stored, cell).select(*cell, "lon", "lat", distance.alias("distance_m"), F.col("property_id").alias("sale_property_id"))
+        ranked = near.withColumn("_n", F.row_number().over(Window.partitionBy(*cell, "lon", "lat").orderBy("distance_m", "sale_property_id"))).where(F.col("_n") <= count)
+        found = ranked.groupBy(*cell, "lon", "lat").agg(F.sort_array(F.collect_list(F.struct("distance_m", "sale_property_id"))).alias("found")).select(*place, "found")
         if grid:
             # Sales outside the nine cells are at least a side away, to the north and south or along the parallels.
             side = F.lit(2 * 3.141592653589793 / columns)

@@ -93,6 +93,21 @@ def test_comparable_sales_match_brute_force(spark):
     assert found == expected
 
 
+def test_sales_are_ranked_where_they_were_joined(spark, monkeypatch, capsys):
+    """Made-up places. What a place meets is much more than what it keeps, so it must not move again."""
+    places = spark.range(40).select(F.lit("A").alias("category"), (F.col("id") / 1e5).alias("lon"), F.lit(40.0).alias("lat"), F.col("id").cast("string").alias("property_id"))
+    checkpoint = type(places).checkpoint
+    monkeypatch.setattr(type(places), "checkpoint", lambda df: (df.explain(), print("NEXT"), checkpoint(df))[-1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        comparables.nearest_sales(places, places, 3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    ranked = next(plan for plan in capsys.readouterr().out.split("NEXT") if "SortMergeJoin" in plan)
+    assert ranked.count("Exchange hashpartitioning") == 2
+
+
 def test_comparable_sales_of_the_roll(spark, tiny_dir):
     rows = jobs.comparable_sales(spark, tiny_dir)
     assert rows.groupBy("property_id").count().agg(F.max("count")).first()[0] == 5
