@@ -76,9 +76,9 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Like `checkpointed`, for tables that are joined: written as files, their size is known, so that
-    Spark can tell whether a table is small enough to be sent to all tasks."""
+    Spark can tell whether a table is small enough to be sent to all tasks. `options` are Parquet settings."""
     path = f"{shared_folder(frame.sparkSession)}/{uuid.uuid4()}"
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

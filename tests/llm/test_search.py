@@ -75,6 +75,23 @@ def test_neither_queries_nor_shards_are_copied(spark, monkeypatch, capsys):
     assert "Generate" not in capsys.readouterr().out
 
 
+def test_only_the_best_documents_leave_a_task(spark, monkeypatch):
+    """Made-up texts in many shards: each query hands on as many hits as are wanted, not as many for every shard."""
+    handed_on = spark.sparkContext.accumulator(0)
+
+    def counted(rows, schema):
+        if "query_id" in schema.names:
+            handed_on.add(len(rows))
+        return record_batch(rows, schema)
+
+    monkeypatch.setattr(module, "SHARD_POSTINGS", 50)
+    monkeypatch.setattr(module, "record_batch", counted)
+    docs = {i: f"common w{i} w{i % 17}" for i in range(300)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    same(search(rows, rows, top=4).collect(), brute_force(docs, docs, 4), 4)
+    assert handed_on.value == 4 * len(docs)
+
+
 def test_every_fiftieth_document_finds_itself(spark, tiny_dir):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
     found = similar_documents(spark, tiny_dir).collect()
