@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.functions import geometry as geo
-from parcelkit.functions.areas import common_area
+from parcelkit.functions.areas import common_areas
 from parcelkit.operators.location import COARSEST, FINEST, cell, ring_edges
 
 #: The part of the smaller parcel's area from which common ground counts.
 LEAST_SHARE = 0.01
+#: Parts that the parcels of one outline are dealt into, so that no task lists all pairs of a housing complex.
+OWNER_PARTS = 64
 
 
 def outline_edges(parts: Column) -> Column:
@@ -42,8 +44,9 @@ def measured_outlines(shapes: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            areas = pa.array([common_area([edges]) for edges in edge_arrays(batch["edges"])], pa.float64())
-            yield batch.append_column("area", areas)
+            low, high = (batch["box"].field(name).to_numpy(zero_copy_only=False) for name in ("min_lat", "max_lat"))
+            areas = common_areas([(edges, edges) for edges in edge_arrays(batch["edges"])], low, high)
+            yield batch.append_column("area", pa.array(areas, pa.float64()))
 
     outlines = geo.with_polygon(shapes, "geog").where("parts IS NOT NULL")
     outlines = outlines.select("parcel_id", "brt_id", outline_edges(F.col("parts")).alias("edges"), geo.bounding_box("parts").alias("box"))
@@ -84,11 +87,37 @@ def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def parcel_lineage(current: DataFrame, earlier: DataFrame) -> DataFrame:
     """For every current parcel the earlier ones that it shares ground with, and the common area as a share of
-    each. Both tables hold outlines as ``measured_outlines`` gives them; ``parcel_id`` is unique in each."""
-    pairs = overlapping_boxes(current.select(F.col("parcel_id").alias("id"), "box"), earlier.select(F.col("parcel_id").alias("id"), "box"))
+    each. Both tables hold outlines as ``measured_outlines`` gives them; ``parcel_id`` is unique in each.
+
+    The units of a housing complex have a parcel each, all with one outline. Outlines are compared once each,
+    and what they share is then listed for all their parcels."""
+    tables = [rows.withColumn("id", F.xxhash64("edges")) for rows in (current, earlier)]
+    lefts, rights = (rows.select("id", "edges", "box", "area").dropDuplicates(["id"]) for rows in tables)
+    shared = common_ground(lefts, rights)
+
+    def owners(rows: DataFrame, side: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("parcel_id"), F.lit(OWNER_PARTS)).alias(f"{side}_part")
+        return rows.groupBy(F.col("id").alias(f"{side}_id"), part).agg(F.collect_list(F.struct("parcel_id", "brt_id")).alias(f"{side}_owners"))
+
+    listed = shared.join(owners(tables[0], "left"), "left_id").join(owners(tables[1], "right"), "right_id")
+    # With a stated number, small tables that grow when they are listed stay spread out.
+    partitions = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = listed.repartition(partitions, "left_id", "left_part", "right_id", "right_part")
+    listed = listed.withColumn("left", F.explode("left_owners")).withColumn("right", F.explode("right_owners"))
+    return listed.select(
+        F.col("left.parcel_id").alias("parcel_id"), F.col("right.parcel_id").alias("earlier_parcel_id"),
+        F.col("left.brt_id").alias("property_id"), F.col("right.brt_id").alias("earlier_property_id"),
+        (F.col("common") / F.col("left_area")).alias("share_of_current"), (F.col("common") / F.col("right_area")).alias("share_of_earlier"),
+    )
+
+
+def common_ground(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    """(left_id, right_id, left_area, right_area, common) of the outlines (id, edges, box, area) that share ground.
+    Equal ids stand for equal outlines."""
+    pairs = overlapping_boxes(lefts.select("id", "box"), rights.select("id", "box"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*[F.col(column).alias(f"{name}_{new}") for column, new in (("parcel_id", "id"), ("brt_id", "brt_id"), ("edges", "edges"), ("box", "box"), ("area", "area"))], F.xxhash64("edges").alias(f"{name}_outline"))
+        return rows.select(*[F.col(column).alias(f"{name}_{column}") for column in ("id", "edges", "box", "area")])
 
     def near(edges: str, box: str) -> Column:
         """The edges that decide what is covered inside a box: those at its height, except to the right of it."""
@@ -100,24 +129,19 @@ def parcel_lineage(current: DataFrame, earlier: DataFrame) -> DataFrame:
         return F.filter(edges, matters)
 
     # A large outline is cut to what matters for its neighbour before the pair moves on.
-    boxes = earlier.select(F.col("parcel_id").alias("right_id"), F.col("box").alias("right_box"))
-    met = pairs.join(boxes, "right_id").join(side(current, "left"), "left_id").withColumn("left_edges", near("left_edges", "right_box")).drop("right_box")
-    met = met.join(side(earlier, "right"), "right_id").withColumn("right_edges", near("right_edges", "left_box"))
+    boxes = rights.select(F.col("id").alias("right_id"), F.col("box").alias("right_box"))
+    met = pairs.join(boxes, "right_id").join(side(lefts, "left"), "left_id").withColumn("left_edges", near("left_edges", "right_box")).drop("right_box")
+    met = met.join(side(rights, "right"), "right_id").withColumn("right_edges", near("right_edges", "left_box"))
     low, high = F.greatest("left_box.min_lat", "right_box.min_lat"), F.least("left_box.max_lat", "right_box.max_lat")
-    same = (F.col("left_outline") == F.col("right_outline")).alias("same")
-    met = met.select("left_id", "right_id", "left_brt_id", "right_brt_id", "left_area", "right_area", same, low.alias("low"), high.alias("high"), "left_edges", "right_edges")
+    met = met.select("left_id", "right_id", "left_area", "right_area", low.alias("low"), high.alias("high"), "left_edges", "right_edges")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("same", "left_area", "low", "high"))
-            rows = zip(edge_arrays(batch["left_edges"]), edge_arrays(batch["right_edges"]), *columns)
-            common = [area if same else common_area([one, other], low, high) for one, other, same, area, low, high in rows]
-            yield batch.select(range(6)).append_column("common", pa.array(common, pa.float64()))
-
-    fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in met.schema.fields[:6])
-    shared = met.mapInArrow(measure, f"{fields}, common double").where(F.col("common") >= LEAST_SHARE * F.least("left_area", "right_area"))
-    return shared.select(
-        F.col("left_id").alias("parcel_id"), F.col("right_id").alias("earlier_parcel_id"),
-        F.col("left_brt_id").alias("property_id"), F.col("right_brt_id").alias("earlier_property_id"),
-        (F.col("common") / F.col("left_area")).alias("share_of_current"), (F.col("common") / F.col("right_area")).alias("share_of_earlier"),
-    )
+            one, other, area, low, high = (batch[name].to_numpy() for name in ("left_id", "right_id", "left_area", "low", "high"))
+            pairs = list(zip(edge_arrays(batch["left_edges"]), edge_arrays(batch["right_edges"])))
+            common, differ = area.copy(), np.flatnonzero(one != other)
+            common[differ] = common_areas([pairs[i] for i in differ], low[differ], high[differ])
+            yield batch.select(range(4)).append_column("common", pa.array(common, pa.float64()))
+
+    shared = met.mapInArrow(measure, "left_id long, right_id long, left_area double, right_area double, common double")
+    return shared.where(F.col("common") >= LEAST_SHARE * F.least("left_area", "right_area"))

@@ -7,7 +7,7 @@ import json
 import numpy as np
 import pytest
 
-from parcelkit.functions.areas import common_area
+from parcelkit.functions.areas import common_area, common_areas
 from parcelkit.operators import lineage
 from parcelkit.plans import history
 
@@ -55,6 +55,17 @@ def test_convex_shapes_against_clipping():
             assert common_area([edges([one]), edges([other[::-1]])]) == pytest.approx(convex_common_area(one, other), abs=1e-9)
 
 
+def test_many_pairs_at_once_as_one_by_one():
+    """Small rings side by side, with a ring of many edges, a hole and an outline without edges among them."""
+    circle = [(float(np.cos(a)), float(np.sin(a))) for a in np.linspace(0, 6, 60)]
+    outlines = [edges([ring]) for ring in [*convex_shapes(20, 5), circle, [(0, 0), (3, 0), (3, 3), (2, 1), (0, 3)]]]
+    outlines += [edges([box(0, 0, 3, 3), box(1, 1, 1, 1)]), np.empty((0, 6))]
+    pairs = [(one, other) for one in outlines for other in outlines]
+    low, high = np.full(len(pairs), 0.3), np.full(len(pairs), 2.0)
+    expected = [common_area([one, other], 0.3, 2.0) for one, other in pairs]
+    assert common_areas(pairs, low, high) == pytest.approx(expected, abs=1e-12) and max(expected) > 1
+
+
 def test_holes_and_overlapping_parts_count_once():
     ring = edges([box(0, 0, 4, 4), box(1, 1, 2, 2)])
     parts = edges([box(2, 2, 4, 4)], [box(3, 3, 4, 1)])
@@ -85,6 +96,24 @@ def test_lineage_against_all_pairs(spark):
         assert (row.property_id, row.earlier_property_id) == (f"p{row.parcel_id}", f"p{row.earlier_parcel_id}")
 
 
+def test_outlines_of_many_parcels_are_compared_once(spark, monkeypatch):
+    """Made-up housing complex: many parcels with one outline, beside a lot that overlaps it."""
+    measured = spark.sparkContext.accumulator(0)
+    whole = lineage.edge_arrays
+
+    def counted(column):
+        measured.add(len(column))
+        return whole(column)
+
+    rows = [(i, f"p{i}", polygon(box(0, 0, 2, 2))) for i in range(150)] + [(200, None, polygon(box(1, 0, 2, 2)))]
+    outlines = lineage.measured_outlines(spark.createDataFrame(rows, COLUMNS)).localCheckpoint()
+    monkeypatch.setattr(lineage, "edge_arrays", counted)
+    found = lineage.parcel_lineage(outlines, outlines).collect()
+    assert len({(r.parcel_id, r.earlier_parcel_id) for r in found}) == len(found) == 151**2
+    assert all(r.share_of_current == pytest.approx(1 if (r.parcel_id == 200) == (r.earlier_parcel_id == 200) else 0.5) for r in found)
+    assert measured.value == 2 * 4
+
+
 def test_split_lots_and_neighbours(spark):
     lot, halves = box(-75.2, 39.9, 0.002, 0.001), (box(-75.2, 39.9, 0.001, 0.001), box(-75.199, 39.9, 0.001, 0.001))
     earlier = spark.createDataFrame([(1, None, polygon(lot)), (2, None, polygon(box(-75.198, 39.9, 0.001, 0.001)))], COLUMNS)
